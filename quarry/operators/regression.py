@@ -10,11 +10,12 @@ features.  Trees are MLlib pipelines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_bucket
@@ -83,15 +84,64 @@ def rmse(predictions: DataFrame, label: str, prediction: str = "prediction", cou
     return predictions.agg(F.count("*").alias(count_name), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+TREE_TARGET = "__target"
+
+
+def signed_log(value: Column) -> Column:
+    """sign(v) * log(1 + |v|): compresses outlying values, defined for every real v."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def signed_exp(value: Column) -> Column:
+    """Inverse of ``signed_log``."""
+    return F.signum(value) * F.expm1(F.abs(value))
+
+
 def fit_tree(
-    train: DataFrame, label: str, features: Sequence[str], max_depth: int = 5, max_bins: int = 32, seed: int = 42
-) -> PipelineModel:
-    """Pipeline of a feature assembler and a variance-impurity regression tree."""
+    train: DataFrame,
+    label: str,
+    features: Sequence[str],
+    max_depth: int = 5,
+    max_bins: int = 32,
+    min_rows_per_leaf: int = 5,
+    log_label: bool = True,
+    seed: int = 42,
+) -> "TreeModel":
+    """Pipeline of a feature assembler and a variance-impurity regression tree.
+
+    With ``log_label`` the tree is grown on ``signed_log(label)``: a few
+    outlying labels then cannot claim a leaf of their own and drag the
+    predictions of ordinary rows that fall into it.  ``TreeModel.predict`` maps
+    predictions back to the label's scale.
+    """
+    target = signed_log(F.col(label)) if log_label else F.col(label)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     tree = DecisionTreeRegressor(
-        featuresCol="features", labelCol=label, maxDepth=max_depth, maxBins=max_bins, impurity="variance", seed=seed
+        featuresCol="features",
+        labelCol=TREE_TARGET,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        minInstancesPerNode=min_rows_per_leaf,
+        impurity="variance",
+        seed=seed,
     )
-    return Pipeline(stages=[assembler, tree]).fit(train)
+    pipeline = Pipeline(stages=[assembler, tree]).fit(train.withColumn(TREE_TARGET, target.cast("double")))
+    return TreeModel(pipeline, log_label)
+
+
+@dataclass
+class TreeModel:
+    """A fitted tree pipeline and the scale its target was grown on."""
+
+    pipeline: PipelineModel
+    log_label: bool
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``prediction`` on the label's own scale."""
+        scored = self.pipeline.transform(df)
+        if self.log_label:
+            scored = scored.withColumn("prediction", signed_exp(F.col("prediction")))
+        return scored
 
 
 def mean_predictor_rmse(train: DataFrame, test: DataFrame, label: str) -> DataFrame:

@@ -93,17 +93,22 @@ def _homes(spark: SparkSession, data_dir: str, train_percent: int = 70):
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(listing_no, price_per_area, prediction)`` for held-out homes from a depth-5 tree."""
+    """``(listing_no, price_per_area, prediction)`` for held-out homes.
+
+    The tree has depth at most 5, 32 bins per feature and variance impurity,
+    and is grown on a signed-log scale of the price so that rare outlying
+    prices do not dominate a leaf; predictions are in price per area.
+    """
     train, test, features = _homes(spark, data_dir)
     model = reg.fit_tree(train, HOMES_LABEL, features)
-    return model.transform(test).select(HOMES_KEY, HOMES_LABEL, "prediction")
+    return model.predict(test).select(HOMES_KEY, HOMES_LABEL, "prediction")
 
 
 def decision_tree_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``(n_train, n_test, rmse, baseline_rmse)`` for the house-price tree."""
     train, test, features = _homes(spark, data_dir)
     model = reg.fit_tree(train, HOMES_LABEL, features)
-    scored = reg.rmse(model.transform(test), HOMES_LABEL)
+    scored = reg.rmse(model.predict(test), HOMES_LABEL)
     baseline = reg.mean_predictor_rmse(train, test, HOMES_LABEL)
     n_train = train.agg(F.count("*").alias("n_train"))
     return n_train.crossJoin(scored).crossJoin(baseline).select("n_train", "n_test", "rmse", "baseline_rmse")
