@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import heroes, members, similarity, spend, weather, words
-from quarry.operators import similarity as sim
 
 MEMBERS = "person_id bigint, name string, age int, friends int"
 PEOPLE = [(0, "Ada", 13, 10), (1, "Bo", 13, 15), (2, "Cy", 19, 1), (3, "Di", 19, 2), (4, "Ed", 19, 2),
