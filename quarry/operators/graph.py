@@ -228,14 +228,14 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
         .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
         .distinct()
     )
+    size = pairs.count()
     for _ in range(max_rounds):
         nxt = checkpointed(_small_star(_large_star(pairs)))
-        changed = (
-            nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count()
-            + pairs.join(nxt, ["u", "v"], "left_anti").limit(1).count()
-        )
-        pairs = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count() == 0
+        pairs, size = nxt, nxt_size
+        if unchanged:
             break
     parent = pairs.groupBy(F.col("u").alias("hero_id")).agg(F.min("v").alias("root"))
     return (
