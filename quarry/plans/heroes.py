@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.lookup import names_for
 from quarry.operators.ranking import argmax_row, rows_at_minimum
 from quarry.sources.tables import read_table
 from quarry.sources.text import parse_quoted_names
@@ -81,12 +82,10 @@ def hero_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_popular_hero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hero of greatest degree (greatest id on a tie), with its smallest name."""
     best = argmax_row(hero_degrees(spark, data_dir), "degree", "hero_id")
-    names = load_hero_names(spark, data_dir).where(F.col("name").isNotNull())
     # ``best`` is one row, so the names are filtered by a broadcast semi-join
     # before they are grouped.
-    wanted = names.join(F.broadcast(best.select("hero_id")), "hero_id", "left_semi")
-    name = wanted.groupBy("hero_id").agg(F.min("name").alias("name"))
-    return best.join(name, "hero_id", "left").select("hero_id", "name", "degree")
+    name = names_for(load_hero_names(spark, data_dir), best, "hero_id", "name")
+    return best.join(F.broadcast(name), "hero_id", "left").select("hero_id", "name", "degree")
 
 
 def most_obscure_heroes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.lookup import one_name_per_id
+from quarry.operators.lookup import names_for, one_name_per_id
 from quarry.operators.ranking import top_k
 from quarry.sources.tables import read_table
 from quarry.storage import run_folder, write_table
@@ -53,10 +53,18 @@ def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 LOAD_RATINGS_SQL = "SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5"
 
 
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "movies").select("movie_id", "title")
+
+
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One title per catalog id: the smallest non-null title by code points."""
-    catalog = read_table(spark, data_dir, "movies").select("movie_id", "title")
-    return one_name_per_id(catalog, "movie_id", "title")
+    return one_name_per_id(catalog(spark, data_dir), "movie_id", "title")
+
+
+def titles_for(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+    """Titles of the few movies in ``wanted`` (a top-k result), without reducing the whole catalog."""
+    return names_for(catalog(spark, data_dir), wanted, "movie_id", "title")
 
 
 movie_titles = titles
@@ -104,7 +112,8 @@ def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """
     counts = rating_counts(ratings(spark, data_dir))
     best = top_k(counts, [F.col("n").desc(), F.col("movie_id").asc()], k)
-    return best.join(titles(spark, data_dir), "movie_id", "left").select("rank", "movie_id", "n", "title")
+    named = best.join(F.broadcast(titles_for(spark, data_dir, best)), "movie_id", "left")
+    return named.select("rank", "movie_id", "n", "title")
 
 
 MOST_RATED_MOVIES_SQL = (
