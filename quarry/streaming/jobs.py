@@ -83,10 +83,30 @@ def movie_rating_counts(spark: SparkSession, folders: StreamFolders, catalog: Da
     return _run(spark, agg, folders, ["movie_id"], _schema("movie_id bigint, n bigint, title string"), with_titles)
 
 
-def ratings_per_day(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Running rating events per UTC calendar day of ``rated_at`` (Unix seconds)."""
-    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
-    agg = folders.source(spark).groupBy(day.alias("day")).agg(F.count("*").alias("n"))
+def _utc_day(seconds: F.Column) -> F.Column:
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def ratings_per_day(spark: SparkSession, folders: StreamFolders, max_lateness_days: int | None = None) -> DataFrame:
+    """Running rating events per UTC calendar day of ``rated_at`` (Unix seconds).
+
+    By default every row counts however late it arrives, and the state holds
+    one counter per day seen.  With ``max_lateness_days`` the stream keeps a
+    watermark that far behind the newest event time and groups by one-day
+    event-time windows, so days older than the watermark leave the state; a
+    row later than that bound would then be dropped, so set it above the
+    lateness the source can have.
+    """
+    src = folders.source(spark)
+    if max_lateness_days is None:
+        agg = src.groupBy(_utc_day(F.col("rated_at")).alias("day")).agg(F.count("*").alias("n"))
+    else:
+        timed = src.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark(
+            "event_time", f"{int(max_lateness_days)} days"
+        )
+        windows = timed.groupBy(F.window("event_time", "1 day")).agg(F.count("*").alias("n"))
+        # One-day windows are aligned to the epoch, so each starts at 00:00 UTC.
+        agg = windows.select(_utc_day(F.unix_seconds(F.col("window.start"))).alias("day"), "n")
     return _run(spark, agg, folders, ["day"], _schema("day date, n bigint"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.plans import heroes, movies, spend, weather, words
@@ -78,3 +79,15 @@ def test_ratings_per_day_counts_late_rows(spark, odd, tmp_path):
     }
     assert got == expected
     assert sum(got.values()) == spark.read.parquet(f"{odd}/ratings.parquet").count()
+
+
+def test_ratings_per_day_with_watermark_keeps_every_row(spark, sf001, tmp_path):
+    # Files land in the table's own arrival order, one chunk after another, as a live source would.
+    landing = str(tmp_path / "days-wm-in")
+    table = spark.read.parquet(f"{sf001}/ratings.parquet").withColumn("arrival", F.monotonically_increasing_id())
+    chunks = table.withColumn("chunk", F.ntile(6).over(Window.orderBy("arrival")))
+    for chunk in range(1, 7):
+        chunks.where(F.col("chunk") == chunk).drop("chunk", "arrival").coalesce(1).write.mode("append").parquet(landing)
+    plain = jobs.ratings_per_day(spark, folders(str(tmp_path / "plain"), landing, 1))
+    bounded = jobs.ratings_per_day(spark, folders(str(tmp_path / "bounded"), landing, 1), max_lateness_days=120)
+    assert as_set(bounded) == as_set(plain)
