@@ -30,6 +30,14 @@ def test_csv_inferred_and_typed(spark, tmp_path):
     assert [(r.id, r.age) for r in rows] == [(0, 33), (1, None)]
 
 
+def test_strict_mode_fails_on_bad_fields(spark, tmp_path):
+    path = tmp_path / "bad.csv"
+    path.write_text("1,2\nx,3\n", encoding="utf-8")
+    assert text.scan_delimited(spark, str(path), "a int, b int").count() == 2
+    with pytest.raises(Exception):
+        text.scan_delimited(spark, str(path), "a int, b int", strict=True).collect()
+
+
 def test_latin1_catalog(spark, tmp_path):
     path = tmp_path / "catalog.item"
     path.write_bytes("1|Café|x|y\nzz|B\n4\n".encode("iso-8859-1"))
