@@ -63,20 +63,31 @@ def readings_of(df: DataFrame, measure: str) -> DataFrame:
     return df.where((F.col("measure_type") == measure) & F.col("temperature").isNotNull())
 
 
-def station_extreme(df: DataFrame, measure: str, lowest: bool, name: str) -> DataFrame:
+def station_extreme(df: DataFrame, measure: str, lowest: bool, name: str, convert_first: bool = False) -> DataFrame:
+    """Lowest or highest ``measure`` reading per station, in Fahrenheit.
+
+    The conversion is increasing, so converting each reading before the
+    extreme (``convert_first``) gives the same value as converting the
+    extreme once; the default converts once per station.
+    """
     agg = F.min if lowest else F.max
-    return readings_of(df, measure).groupBy("station_id").agg(fahrenheit_2dp(agg("temperature")).alias(name))
+    rows = readings_of(df, measure)
+    if convert_first:
+        converted = rows.select("station_id", fahrenheit_2dp(F.col("temperature")).alias("__f"))
+        return converted.groupBy("station_id").agg(agg("__f").alias(name))
+    return rows.groupBy("station_id").agg(fahrenheit_2dp(agg("temperature")).alias(name))
 
 
-def station_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_min_temperature(spark: SparkSession, data_dir: str, convert_first: bool = False) -> DataFrame:
     """Lowest TMIN per station in Fahrenheit, coldest first."""
-    t = station_extreme(observations(spark, data_dir), "TMIN", True, "min_temp_f")
+    t = station_extreme(observations(spark, data_dir), "TMIN", True, "min_temp_f", convert_first)
     return t.orderBy("min_temp_f", "station_id")
 
 
-def station_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_max_temperature(spark: SparkSession, data_dir: str, convert_first: bool = False) -> DataFrame:
     """Highest TMAX per station in Fahrenheit, by station."""
-    return station_extreme(observations(spark, data_dir), "TMAX", False, "max_temp_f").orderBy("station_id")
+    t = station_extreme(observations(spark, data_dir), "TMAX", False, "max_temp_f", convert_first)
+    return t.orderBy("station_id")
 
 
 def station_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_station_temperatures(spark, tables):
     assert rng["A"].spread_f == pytest.approx(76.68) and rng["B"].max_temp_f is None and rng["B"].spread_f is None
 
 
+def test_conversion_order_does_not_matter(spark, odd):
+    for query in (weather.station_min_temperature, weather.station_max_temperature):
+        once = [tuple(r) for r in query(spark, odd).collect()]
+        each = [tuple(r) for r in query(spark, odd, convert_first=True).collect()]
+        assert once == each and once
+
+
 def test_weather_quarantine_reasons(spark, tables, tmp_path):
     d = tables(weather_obs=(OBS, READINGS))
     out = str(tmp_path / "obs")
