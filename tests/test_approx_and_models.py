@@ -104,3 +104,16 @@ def test_similar_movies_equal_filtered_pairs(spark, sf001):
     )
     got = similarity.similar_movies(spark, sf001, movie=1, score_above=0.5, support_above=2, k=10**6)
     assert sorted((r.movie_id, round(r.score, 12), r.support) for r in got.collect()) == expected
+
+
+def test_als_fit_quality_with_its_own_settings(spark):
+    from quarry.plans.recommend import ALS_FIT_QUALITY_BASELINE_SQL
+
+    from .conftest import data_root, duck
+
+    folder = f"{data_root()}/sf0.001"
+    (q,) = recommend.als_fit_quality(spark, folder).collect()
+    n, baseline = duck(folder).execute(ALS_FIT_QUALITY_BASELINE_SQL).fetchone()
+    assert q.n == n
+    assert abs(q.baseline_rmse - baseline) < 1e-9
+    assert q.rmse <= 0.8 * q.baseline_rmse
