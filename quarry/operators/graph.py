@@ -32,7 +32,7 @@ def parse_adjacency(lines: DataFrame, text_col: str = "value") -> DataFrame:
     gives a null id.
     """
     toks = whitespace_tokens(F.col(text_col))
-    as_long = F.transform(toks, lambda t: t.try_cast("bigint"))
+    as_long = toks.try_cast("array<bigint>")
     return lines.select(
         F.get(as_long, 0).alias("hero_id"),
         F.slice(as_long, 2, F.greatest(F.size(toks) - 1, F.lit(0))).alias("neighbors"),

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import tokens
 from quarry.operators.ranking import top_k
 from quarry.operators.sketches import frequent_items
+from quarry.operators.text import word_occurrences
 from quarry.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words(lines: DataFrame, tokenizer: str) -> DataFrame:
     """One row per token occurrence: ``(word)``."""
-    return lines.select(F.explode(tokens(F.col("value"), tokenizer)).alias("word"))
+    return word_occurrences(lines, tokenizer)
 
 
 def word_counts(lines: DataFrame, tokenizer: str) -> DataFrame:

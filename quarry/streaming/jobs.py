@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.numeric import MONEY, fahrenheit_2dp, to_money
-from quarry.functions.text import unicode_words
 from quarry.operators.graph import parse_adjacency
 from quarry.operators.lookup import one_name_per_id
+from quarry.operators.text import word_occurrences
 from quarry.storage import run_folder
 
 from .results import read_current, run_until_caught_up, stream_source
@@ -127,7 +127,7 @@ def station_min_tmin(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 def word_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Running counts of lower-cased Unicode words."""
-    words = folders.source(spark).select(F.explode(unicode_words(F.col("value"))).alias("word"))
+    words = word_occurrences(folders.source(spark), "unicode")
     agg = words.groupBy("word").agg(F.count("*").alias("n"))
     return _run(spark, agg, folders, ["word"], _schema("word string, n bigint"))
 
