@@ -41,8 +41,14 @@ class StreamFolders:
 
     @classmethod
     def for_table(cls, spark: SparkSession, data_dir: str, table: str, name: str) -> "StreamFolders":
+        """Stream the stored table ``<data_dir>/<table>.parquet``, a single file or a folder of parts."""
         base = run_folder(spark, "streams", name)
-        return cls(data_dir, f"{table}.parquet", f"{base}/result", f"{base}/checkpoint")
+        path = f"{data_dir.rstrip('/')}/{table}.parquet"
+        files = spark.read.parquet(path).inputFiles()
+        if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+            # One file: stream the data folder, keeping only that file name.
+            return cls(data_dir, f"{table}.parquet", f"{base}/result", f"{base}/checkpoint")
+        return cls(path, None, f"{base}/result", f"{base}/checkpoint")
 
     def source(self, spark: SparkSession) -> DataFrame:
         return stream_source(spark, self.source_dir, self.glob, self.max_files_per_trigger)
