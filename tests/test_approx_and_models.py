@@ -62,7 +62,7 @@ def test_tree_beats_mean_and_counts_are_exact(spark, sf001):
     assert preds.count() == r.n_test
 
 
-def test_als_quality_and_recommendations(spark, tables):
+def test_als_quality_and_recommendations(spark, tables, tmp_path):
     import random
 
     rnd = random.Random(4)
@@ -86,6 +86,11 @@ def test_als_quality_and_recommendations(spark, tables):
     assert recommend.als_user_recommendations(spark, d, user_id=999, n=5, rank=8).count() == 0
     every = recommend.als_all_user_recommendations(spark, d, n=3, rank=8)
     assert every.count() == 60 * 3
+    saved = str(tmp_path / "als")
+    factors = recommend.als_factors(spark, d, out_dir=saved, rank=8)
+    assert factors.where("kind = 'user'").count() == 60 and factors.where("kind = 'movie'").count() == 40
+    again = recommend.als_user_recommendations(spark, d, user_id=3, n=5, model_dir=f"{saved}/model").collect()
+    assert [r.rank for r in again] == [1, 2, 3, 4, 5]
 
 
 def test_als_fit_quality_on_tables(spark, tables, sf001):
