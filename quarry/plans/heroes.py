@@ -174,3 +174,16 @@ DEGREES_OF_SEPARATION_SQL = _BFS_CTE.replace("WITH lines", "WITH RECURSIVE lines
     " (SELECT count(*) FROM edges e JOIN dist d ON d.hero_id = e.src"
     "  WHERE e.dst = 14 AND d.distance = t.distance - 1) END AS BIGINT) AS hits FROM t"
 )
+HERO_COMPONENTS_SQL = (
+    _TOKENS_CTE.replace("WITH lines", "WITH RECURSIVE lines")
+    + """, links AS (SELECT src AS a, dst AS b FROM edges WHERE dst IS NOT NULL
+                  UNION SELECT dst, src FROM edges WHERE dst IS NOT NULL),
+heroes AS (SELECT hero_id FROM adjacency WHERE hero_id IS NOT NULL UNION SELECT b FROM links),
+label(hero_id, component_id) AS (
+  SELECT hero_id, hero_id FROM heroes
+  UNION
+  SELECT l.b, x.component_id FROM label x JOIN links l ON l.a = x.hero_id
+)
+SELECT hero_id, min(component_id) AS component_id FROM label GROUP BY hero_id
+"""
+)
