@@ -8,6 +8,7 @@ shuffle.  Titles are attached after aggregating, one title per id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,8 +156,9 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     try:
         files = spark.read.parquet(table_dir).inputFiles()
-    except Exception as err:  # an empty or missing table has no versions yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        # A missing or empty table folder has no versions yet.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return []
         raise
     found = set()
