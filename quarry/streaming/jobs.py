@@ -143,30 +143,37 @@ def word_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def customer_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running exact spend per customer over the stored purchases, read as a stream."""
     return customer_spend_totals(spark, StreamFolders.for_table(spark, data_dir, "purchases", "customer_spend"))
 
 
 def rating_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running rows per rating value over the stored ratings, read as a stream."""
     return rating_value_counts(spark, StreamFolders.for_table(spark, data_dir, "ratings", "rating_histogram"))
 
 
 def movie_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running rating rows per movie, with titles, over the stored ratings read as a stream."""
     catalog = spark.read.parquet(f"{data_dir.rstrip('/')}/movies.parquet")
     folders = StreamFolders.for_table(spark, data_dir, "ratings", "movie_popularity")
     return movie_rating_counts(spark, folders, catalog)
 
 
 def ratings_per_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running rating events per UTC day over the stored ratings, read as a stream."""
     return ratings_per_day(spark, StreamFolders.for_table(spark, data_dir, "ratings", "ratings_per_day"))
 
 
 def hero_degrees_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running neighbour entries per hero over the stored adjacency lines, read as a stream."""
     return hero_degree_totals(spark, StreamFolders.for_table(spark, data_dir, "hero_links", "hero_degrees"))
 
 
 def station_min_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lowest TMIN per station in Fahrenheit over the stored observations, read as a stream."""
     return station_min_tmin(spark, StreamFolders.for_table(spark, data_dir, "weather_obs", "station_min_temperature"))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running Unicode word counts over the stored book lines, read as a stream."""
     return word_totals(spark, StreamFolders.for_table(spark, data_dir, "book_lines", "word_count"))
