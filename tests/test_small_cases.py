@@ -193,3 +193,23 @@ def test_closed_form_agrees_with_mllib(spark, sf001):
     model = fit_linear_mllib(train, "label", ["x"], tol=1e-10, max_iter=1000)
     assert model.coefficients[0] == pytest.approx(closed.slope, rel=1e-6)
     assert model.intercept == pytest.approx(closed.intercept, rel=1e-6, abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    "loader, table, reasons",
+    [
+        ("load_ratings", "ratings", {"null rating", "rating out of range"}),
+        ("load_purchases", "purchases", {"null amount"}),
+        ("load_weather_obs", "weather_obs", {"null field", "unknown measure type", "failed quality check"}),
+    ],
+)
+def test_loaders_keep_every_row(spark, odd, tmp_path, loader, table, reasons):
+    from quarry.plans import movies as movie_plans
+
+    module = {"load_ratings": movie_plans, "load_purchases": spend, "load_weather_obs": weather}[loader]
+    out = str(tmp_path / table)
+    valid = getattr(module, loader)(spark, odd, out)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert valid.count() + bad.count() == spark.read.parquet(f"{odd}/{table}.parquet").count()
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= reasons
+    assert bad.count() > 0
