@@ -7,6 +7,8 @@ are stored, and ``load_members`` writes the de-duplicated table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +74,24 @@ MEMBERS_AGE_PLUS_TEN_SQL = "SELECT name, CAST(age + 10 AS INTEGER) AS age_plus_1
 
 
 def teen_members_sql(
-    spark: SparkSession, data_dir: str, low: int = 13, high: int = 19, view: str = "members"
+    spark: SparkSession, data_dir: str, low: int = 13, high: int = 19, view: str | None = None
 ) -> DataFrame:
-    """Members with ``low <= age <= high``, selected by SQL over a registered view."""
-    members(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT person_id, name, age, friends FROM {view} WHERE age >= :low AND age <= :high",
+    """Members with ``low <= age <= high``, selected by SQL over a registered view.
+
+    The table is registered as a temporary view (by default under a name of
+    its own, so concurrent callers in one session never read each other's
+    view) and queried with parameter markers for the bounds.  The query is
+    analysed at once, so a view named here is dropped again afterwards.
+    """
+    name = view or f"members_{uuid.uuid4().hex}"
+    members(spark, data_dir).createOrReplaceTempView(name)
+    result = spark.sql(
+        f"SELECT person_id, name, age, friends FROM {name} WHERE age >= :low AND age <= :high",
         args={"low": low, "high": high},
     )
+    if view is None:
+        spark.catalog.dropTempView(name)
+    return result
 
 
 TEEN_MEMBERS_SQL = "SELECT person_id, name, age, friends FROM members WHERE age BETWEEN 13 AND 19"
