@@ -115,7 +115,8 @@ def bfs(edges: DataFrame, source: int, max_depth: int = 10, target: int | None =
     """
     spark = edges.sparkSession
     links = edges.select("src", "dst").where(F.col("dst").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = checkpointed(spark.createDataFrame([(int(source),)], "hero_id bigint"))
+    # The seed is a one-row local relation: no lineage to cut.
+    frontier = spark.createDataFrame([(int(source),)], "hero_id bigint")
     pieces = [frontier.select("hero_id", F.lit(0).cast("int").alias("distance"))]
     frontier_rows, seen_rows = 1, 1
     previous, previous_rows = None, 0
