@@ -116,6 +116,12 @@ def ratings_per_day(spark: SparkSession, folders: StreamFolders, max_lateness_da
     return _run(spark, agg, folders, ["day"], _schema("day date, n bigint"))
 
 
+RATINGS_PER_DAY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER) AS day, count(*) AS n
+FROM ratings GROUP BY 1
+"""
+
+
 def hero_degree_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Running neighbour entries per hero over all lines seen."""
     adjacency = parse_adjacency(folders.source(spark)).where(F.col("hero_id").isNotNull())
