@@ -38,8 +38,8 @@ FROM hero_names
 """
 
 # Whitespace-separated tokens of every adjacency line, as a CTE for the queries below.
-_TOKENS_CTE = r"""
-WITH lines AS (
+_TOKENS = r"""
+lines AS (
   SELECT list_transform(list_filter(regexp_split_to_array(value, '\s+'), lambda t: t <> ''), lambda t: TRY_CAST(t AS BIGINT)) AS toks
   FROM hero_links
 ),
@@ -47,6 +47,8 @@ adjacency AS (SELECT toks[1] AS hero_id, toks[2:] AS neighbors FROM lines WHERE
 edges AS (SELECT hero_id AS src, unnest(neighbors) AS dst FROM adjacency),
 degrees AS (SELECT hero_id, CAST(sum(len(neighbors)) AS BIGINT) AS degree FROM adjacency GROUP BY hero_id)
 """
+_TOKENS_CTE = "WITH " + _TOKENS
+
 
 
 def load_hero_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +152,11 @@ MOST_OBSCURE_HEROES_SQL = (
     + " SELECT DISTINCT d.hero_id, n.name, d.degree FROM d JOIN names n ON n.hero_id = d.hero_id"
     + " WHERE n.name IS NOT NULL AND d.degree = (SELECT min(degree) FROM d)"
 )
+# Breadth-first search from hero 5306 up to 10 hops, as a recursive CTE with set semantics.
 _BFS_CTE = (
-    _TOKENS_CTE
-    + """, RECURSIVE walk(hero_id, distance) AS (
+    "WITH RECURSIVE "
+    + _TOKENS
+    + """, walk(hero_id, distance) AS (
   SELECT CAST(5306 AS BIGINT), 0
   UNION
   SELECT e.dst, w.distance + 1 FROM walk w JOIN edges e ON e.src = w.hero_id
@@ -161,21 +165,22 @@ _BFS_CTE = (
 dist AS (SELECT hero_id, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY hero_id)
 """
 )
-BFS_DISTANCES_SQL = _BFS_CTE.replace("WITH lines", "WITH RECURSIVE lines").replace(", RECURSIVE walk", ", walk") + (
+BFS_DISTANCES_SQL = _BFS_CTE + (
     "SELECT hero_id, distance FROM dist"
 )
-BFS_LEVEL_PROFILE_SQL = _BFS_CTE.replace("WITH lines", "WITH RECURSIVE lines").replace(", RECURSIVE walk", ", walk") + (
+BFS_LEVEL_PROFILE_SQL = _BFS_CTE + (
     "SELECT d.distance, count(*) AS vertices, CAST(coalesce(sum(g.degree), 0) AS BIGINT) AS out_edges "
     "FROM dist d LEFT JOIN degrees g USING (hero_id) GROUP BY d.distance"
 )
-DEGREES_OF_SEPARATION_SQL = _BFS_CTE.replace("WITH lines", "WITH RECURSIVE lines").replace(", RECURSIVE walk", ", walk") + (
+DEGREES_OF_SEPARATION_SQL = _BFS_CTE + (
     ", t AS (SELECT (SELECT distance FROM dist WHERE hero_id = 14) AS distance)"
     " SELECT t.distance, CAST(CASE WHEN t.distance IS NULL OR t.distance = 0 THEN 0 ELSE"
     " (SELECT count(*) FROM edges e JOIN dist d ON d.hero_id = e.src"
     "  WHERE e.dst = 14 AND d.distance = t.distance - 1) END AS BIGINT) AS hits FROM t"
 )
 HERO_COMPONENTS_SQL = (
-    _TOKENS_CTE.replace("WITH lines", "WITH RECURSIVE lines")
+    "WITH RECURSIVE "
+    + _TOKENS
     + """, links AS (SELECT src AS a, dst AS b FROM edges WHERE dst IS NOT NULL
                   UNION SELECT dst, src FROM edges WHERE dst IS NOT NULL),
 heroes AS (SELECT hero_id FROM adjacency WHERE hero_id IS NOT NULL UNION SELECT b FROM links),
