@@ -97,13 +97,19 @@ class BfsResult:
     previous_rows: int  # number of those vertices
 
 
-def _join_small(big: DataFrame, small: DataFrame, small_rows: int, on, how: str) -> DataFrame:
-    if small_rows <= BROADCAST_ROWS:
+def _join_small(big: DataFrame, small: DataFrame, small_rows: int, on, how: str, limit: int | None = None) -> DataFrame:
+    if small_rows <= (BROADCAST_ROWS if limit is None else limit):
         small = F.broadcast(small)
     return big.join(small, on, how)
 
 
-def bfs(edges: DataFrame, source: int, max_depth: int = 10, target: int | None = None) -> BfsResult:
+def bfs(
+    edges: DataFrame,
+    source: int,
+    max_depth: int = 10,
+    target: int | None = None,
+    broadcast_rows: int | None = None,
+) -> BfsResult:
     """Fewest directed hops from ``source`` to every vertex within ``max_depth``.
 
     Each level joins the frontier to the edges, keeps unseen destinations and
@@ -112,6 +118,8 @@ def bfs(edges: DataFrame, source: int, max_depth: int = 10, target: int | None =
     shuffle partition; larger frontiers use a shuffle join, where adaptive
     execution splits skewed partitions.  With ``target`` the search stops at
     the level that reaches it.  Unreached vertices are absent.
+    ``broadcast_rows`` overrides the largest frontier or visited set that is
+    broadcast (default ``BROADCAST_ROWS``).
     """
     spark = edges.sparkSession
     links = edges.select("src", "dst").where(F.col("dst").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,12 +132,14 @@ def bfs(edges: DataFrame, source: int, max_depth: int = 10, target: int | None =
     level = 0
     while level < max_depth and frontier_rows > 0 and target_distance is None:
         level += 1
-        reached = _join_small(links, frontier, frontier_rows, links["src"] == frontier["hero_id"], "left_semi")
+        reached = _join_small(
+            links, frontier, frontier_rows, links["src"] == frontier["hero_id"], "left_semi", broadcast_rows
+        )
         candidates = reached.select(F.col("dst").alias("hero_id")).distinct()
         seen = pieces[0]
         for piece in pieces[1:]:
             seen = seen.unionByName(piece)
-        fresh = _join_small(candidates, seen.select("hero_id"), seen_rows, "hero_id", "left_anti")
+        fresh = _join_small(candidates, seen.select("hero_id"), seen_rows, "hero_id", "left_anti", broadcast_rows)
         fresh = checkpointed(fresh)
         stats = fresh.agg(
             F.count("*").alias("n"),
