@@ -17,7 +17,11 @@ TABLES = [
 
 
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01, sf0.1 and odd")
+    return folder
 
 
 @pytest.fixture(scope="session")
