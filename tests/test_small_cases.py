@@ -213,3 +213,16 @@ def test_loaders_keep_every_row(spark, odd, tmp_path, loader, table, reasons):
     assert valid.count() + bad.count() == spark.read.parquet(f"{odd}/{table}.parquet").count()
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= reasons
     assert bad.count() > 0
+
+
+def test_adjacency_whitespace_edges(spark, tables):
+    lines = ["  1 2\t3  ", "\t4", " 5  6 ", "7 x 8", ""]
+    d = tables(hero_links=([(v,) for v in lines], "value string"))
+    adjacency = [(r.hero_id, r.neighbors) for r in heroes.load_hero_adjacency(spark, d).collect()]
+    assert adjacency == [(1, [2, 3]), (4, []), (5, [6]), (7, [None, 8]), (None, [])]
+    deg = {r.hero_id: r.degree for r in heroes.hero_degrees(spark, d).collect()}
+    assert deg == {1: 2, 4: 0, 5: 1, 7: 2}
+    # Split at single spaces: a line that starts with a space has no hero id, so it gives no row;
+    # a leading tab stays in the first piece, which still reads as the integer 4.
+    spaced = {r.hero_id: r.degree for r in heroes.hero_degrees_empty_tokens(spark, d).collect()}
+    assert spaced == {4: 0, 7: 2}
