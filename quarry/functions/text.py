@@ -10,6 +10,10 @@ Three tokenisers are offered, because word counts differ with the rule:
 
 Words are lower-cased after splitting with Spark's ``lower``, which applies the
 full Unicode case mapping (final sigma, dotted capital I).
+
+These build one array per line.  Counting jobs use the row form in
+``quarry.operators.text``, which explodes before lower-casing so that no
+higher-order function is involved.
 """
 
 from __future__ import annotations
