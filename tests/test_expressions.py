@@ -101,3 +101,44 @@ def test_money_recovers_written_cents(spark, cents):
         assert m == expected
         if abs(c) < 10**6:
             assert m == Decimal(c) / 100
+
+
+def python_quoted_name(line: str):
+    """The name rule in plain Python: first field is the id, second field the name, quotes removed."""
+    head, _, rest = line.partition(" ")
+    try:
+        hero = int(head)
+    except ValueError:
+        hero = None
+    if rest.startswith('"'):
+        name = rest[1:].split('"', 1)[0]
+    else:
+        name = rest.split(" ", 1)[0]
+    return hero, (name or None)
+
+
+# Invented name lines: quoted or unquoted names, spaces inside quotes, a trailing space.
+NAME_WORDS = st.text(alphabet="ABCÉÖ/-.'xyz", min_size=1, max_size=8)
+NAME_LINES = st.lists(
+    st.builds(
+        lambda hero, words, quoted, trail: f"{hero} "
+        + (f'"{" ".join(words)}"' if quoted else " ".join(words))
+        + (" " if trail else ""),
+        st.integers(0, 10**6),
+        st.lists(NAME_WORDS, min_size=1, max_size=3),
+        st.booleans(),
+        st.booleans(),
+    ),
+    min_size=1,
+    max_size=20,
+)
+
+
+@SETTINGS
+@given(lines=NAME_LINES)
+def test_quoted_names_match_the_rule(spark, lines):
+    from quarry.sources.text import parse_quoted_names
+
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = [(r.hero_id, r.name) for r in parse_quoted_names(df).collect()]
+    assert got == [python_quoted_name(v) for v in lines]
