@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import count_char, whitespace_tokens
+from quarry.operators.components import components
 from quarry.storage import checkpointed
 
 # Sides of a join below this many rows are broadcast; the row count is
@@ -203,55 +204,15 @@ def bfs_level_profile(distances: DataFrame, out_degrees: DataFrame) -> DataFrame
 # --------------------------------------------------------------------------
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.join(low, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    oriented = pairs.select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).where(F.col("u") != F.col("v"))
-    low = oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    members = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centres = low.select("u", F.col("m").alias("v"))
-    return members.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``(hero_id, component_id)``: the smallest id of each undirected component.
 
-    Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
-    in O(log^2 n) rounds whatever the graph's diameter.  Each step is a
-    grouped minimum plus a join; the edge set is checkpointed every round and
-    the loop ends when a round changes no edge.  Vertices without links are
-    their own component.
+    Vertices without links are their own component.
     """
-    pairs = checkpointed(
-        links.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-        .distinct()
-    )
-    size = pairs.count()
-    for _ in range(max_rounds):
-        nxt = checkpointed(_small_star(_large_star(pairs)))
-        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
-        nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count() == 0
-        pairs, size = nxt, nxt_size
-        if unchanged:
-            break
-    parent = pairs.groupBy(F.col("u").alias("hero_id")).agg(F.min("v").alias("root"))
+    linked = components(links.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     return (
         vertices.select("hero_id")
         .distinct()
-        .join(parent, "hero_id", "left")
-        .select("hero_id", F.least(F.coalesce("root", "hero_id"), F.col("hero_id")).alias("component_id"))
+        .join(linked.withColumnRenamed("id", "hero_id"), "hero_id", "left")
+        .select("hero_id", F.coalesce("component_id", "hero_id").alias("component_id"))
     )

@@ -63,3 +63,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class StepTable:
+    """The successive versions of a table that a loop rewrites, one written table per step.
+
+    Written tables cut the lineage and survive executor loss, like reliable
+    checkpoints, but are columnar and can be removed as soon as nothing reads
+    them.  The folder is new for every run, and only its own versions are removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, "steps", job)
+        self.version = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next version and return it, read back from storage."""
+        self.version += 1
+        path = f"{self.folder}/{self.version}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_older(self) -> None:
+        """Remove the version before the newest one."""
+        remove_own(self.spark, f"{self.folder}/{self.version - 1}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job itself created, on any file system that Spark can write."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
