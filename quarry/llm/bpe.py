@@ -25,9 +25,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import as_strings
+from quarry.llm.texts import as_strings, pieces
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
 SLOTS = 1 << 32  # positions of a word
 
 # Unicode white space.  Python's str.split also splits at U+001C to U+001F, which are not white space.
@@ -157,25 +157,42 @@ def load_model(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(BpeModel(f.read()))
 
 
+def id_lists(rows: list[list[int]]) -> pa.Array:
+    ends = np.fromiter(accumulate(map(len, rows), initial=0), np.int32, len(rows) + 1)
+    return pa.ListArray.from_arrays(ends, pa.array(np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])))
+
+
 def encode(text: Column, model: Broadcast) -> Column:
     """``array<int>`` of token ids for each text; null and empty texts give an empty array."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = model.value
-        for batch in batches:
-            rows = [np.array(bpe.encode(t), np.int32) for t in as_strings(batch)]
-            ends = np.fromiter(accumulate(map(len, rows), initial=0), np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.empty(0, np.int32))
+        for batch in pieces(batches):
+            yield id_lists([model.value.encode(t) for t in as_strings(batch)])
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
-def decode(ids: Column, model: Broadcast) -> Column:
-    """The vocabulary strings of each array of ids, joined by spaces; null gives an empty text."""
+def decode(ids: Column, model: Broadcast, readable: bool = False) -> Column:
+    """The text of each array of ids: the vocabulary's strings joined by spaces, or the plain text they spell.
+
+    Null and empty arrays give an empty text.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = model.value
-        for batch in batches:
-            yield pa.array([bpe.decode(row) if row else "" for row in batch.to_pylist()], pa.string())
+        back = model.value.readable if readable else model.value.decode
+        for batch in pieces(batches):
+            yield pa.array([back(row.as_py() or []) for row in batch], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def encode_and_decode(text: Column, model: Broadcast) -> Column:
+    """``struct<ids array<int>, decoded string>``: ``encode``, then ``decode`` of its ids, in one pass."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in pieces(batches):
+            rows = [model.value.encode(t) for t in as_strings(batch)]
+            decoded = pa.array(list(map(model.value.decode, rows)), pa.string())
+            yield pa.StructArray.from_arrays([id_lists(rows), decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "ids array<int>, decoded string")(text)

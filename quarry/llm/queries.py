@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe
+from quarry.llm import bpe, simhash
 from quarry.sources.tables import read_table
 
 
@@ -30,10 +30,20 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     A null or empty text has no tokens: count 0 and the digests of the empty text.
     """
     model = bpe.load_model(spark, vocabulary or tokenizer_file("word_bpe_49k.json"))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), model).alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select(
+        "doc_id", bpe.encode_and_decode(F.col("text"), model).alias("tokens")
+    )
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sha256(F.array_join("ids", " ")).alias("ids_sha256"),
-        sha256(bpe.decode(F.col("ids"), model)).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        sha256(F.array_join("tokens.ids", " ")).alias("ids_sha256"),
+        sha256(F.col("tokens.decoded")).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest document it is a near copy of, itself included."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+    return found.select(
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,18 @@ from pyspark.sql import functions as F
 WORD_BREAKS = " \t\n\x0b\f\r"
 
 
+# Texts are turned into Python objects at most this many bytes at a time (or one text, if it is longer).
+PIECE_BYTES = 4 << 20
+
+
+def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Cut Arrow batches of texts into runs of about ``PIECE_BYTES``, which bounds a worker's memory."""
+    for batch in batches:
+        step = max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty.
 
