@@ -12,11 +12,11 @@ afterwards; the lookup table is emptied when it reaches ``CACHED_CHUNKS``.
 
 from __future__ import annotations
 
-import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.texts import as_strings, pieces
 
-CACHED_CHUNKS = 200_000
-SLOTS = 1 << 32  # positions of a word
+CACHED_CHUNKS = 1_000_000  # about 170 MB
+ID_BITS, SLOT_BITS = 24, 40  # bits for a token id and for a position in a word
+IDS, SLOTS = (1 << ID_BITS) - 1, (1 << SLOT_BITS) - 1
 
 # Unicode white space.  Python's str.split also splits at U+001C to U+001F, which are not white space.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -60,7 +61,10 @@ class BpeModel:
         self.end = model["end_of_word_suffix"]
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        # Both ids of a pair in one integer -> its rank, counted from 1, and the id of the merged symbol.
+        self.merges = {
+            ids[a] << ID_BITS | ids[b]: rank << ID_BITS | ids[a + b] for rank, (a, b) in enumerate(model["merges"], 1)
+        }
         self.words = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.tokens = {i: token for token, i in (ids | self.special).items()}
         self.symbols = byte_symbols()
@@ -88,63 +92,69 @@ class BpeModel:
         size, find = len(ids), self.merges.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         # One integer per entry, rank first and then position, so that entries sort as they should.
-        queue = [found[0] * SLOTS + i for i, pair in enumerate(zip(ids, ids[1:])) if (found := find(pair))]
-        heapq.heapify(queue)
+        queue = [(r >> ID_BITS) << SLOT_BITS | i for i in range(size - 1) if (r := find(ids[i] << ID_BITS | ids[i + 1]))]
+        heapify(queue)
         while queue:
-            rank, i = divmod(heapq.heappop(queue), SLOTS)
+            entry = heappop(queue)
+            i = entry & SLOTS
             j = after[i]
-            if j >= size or ids[i] < 0 or not (found := find((ids[i], ids[j]))) or found[0] != rank:
+            if j == size or ids[i] < 0 or (r := find(ids[i] << ID_BITS | ids[j], 0)) >> ID_BITS != entry >> SLOT_BITS:
                 continue  # a symbol of this pair was merged after the entry was queued
-            ids[i] = new = found[1]
+            ids[i] = new = r & IDS
             ids[j] = -1
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if found := find((new, ids[k])):
-                    heapq.heappush(queue, found[0] * SLOTS + i)
-            if (h := before[i]) >= 0 and (found := find((ids[h], new))):
-                heapq.heappush(queue, found[0] * SLOTS + h)
+                if r := find(new << ID_BITS | ids[k]):
+                    heappush(queue, (r >> ID_BITS) << SLOT_BITS | i)
+            h = before[i]
+            if h >= 0 and (r := find(ids[h] << ID_BITS | new)):
+                heappush(queue, (r >> ID_BITS) << SLOT_BITS | h)
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of one text; the vocabulary's special tokens are recognised where they are spelled out."""
         if self.specials is None or not self.specials.search(text):
             return self.encode_plain(text)
-        pieces = self.specials.split(text)
-        return [
-            i
-            for k, piece in enumerate(pieces)
-            for i in ([self.special[piece]] if k % 2 else self.encode_plain(piece))
-        ]
-
-    def encode_plain(self, text: str) -> list[int]:
+        parts = self.specials.split(text)  # every second part is a special token
+        return np.concatenate(
+            [np.array([self.special[p]], np.int32) if k % 2 else self.encode_plain(p) for k, p in enumerate(parts)]
+        )
+
+    def encode_plain(self, text: str) -> np.ndarray:
         # A capital sigma is lowered without regard to its place in the word.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         chunks = CHUNKS.findall(text) if SEPARATORS.search(text) else text.split()
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
-        return list(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The vocabulary strings of the ids, joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
-    def readable(self, ids) -> str:
+    def readable(self, ids: np.ndarray) -> str:
         """The text that the ids spell: bytes restored, a space after every word end."""
         back = {c: b for b, c in enumerate(self.symbols)}
-        joined = "".join(map(self.tokens.__getitem__, ids)).replace(self.end, " ")
+        joined = "".join(map(self.tokens.__getitem__, ids.tolist())).replace(self.end, " ")
         return b"".join(bytes([back[c]]) if c in back else c.encode() for c in joined).decode("utf-8", "replace").rstrip()
 
 
 class ChunkIds(dict):
-    """Token ids by chunk of text between white space, computed on first use."""
+    """The token ids, as bytes of 32-bit numbers, of each chunk of text between white space; found on first use."""
 
     def __init__(self, model: BpeModel):
         self.model = model
 
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        found = tuple(i for word in self.model.pattern.findall(chunk) for i in self.model.merged(word))
-        self[chunk] = found
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isalpha():
+            words = [chunk]
+        elif chunk[:-1].isalpha():  # a word and one character that is no letter
+            found = self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
+            return found
+        else:
+            words = self.model.pattern.findall(chunk)
+        found = self[chunk] = np.array([i for word in words for i in self.model.merged(word)], np.int32).tobytes()
         return found
 
 
@@ -157,9 +167,9 @@ def load_model(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(BpeModel(f.read()))
 
 
-def id_lists(rows: list[list[int]]) -> pa.Array:
+def id_lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.fromiter(accumulate(map(len, rows), initial=0), np.int32, len(rows) + 1)
-    return pa.ListArray.from_arrays(ends, pa.array(np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])))
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
 
 
 def encode(text: Column, model: Broadcast) -> Column:
@@ -181,7 +191,7 @@ def decode(ids: Column, model: Broadcast, readable: bool = False) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         back = model.value.readable if readable else model.value.decode
         for batch in pieces(batches):
-            yield pa.array([back(row.as_py() or []) for row in batch], pa.string())
+            yield pa.array([back(np.array(row.as_py() or [], np.int32)) for row in batch], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
