@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, simhash
+from quarry.llm import bpe, personal_data, simhash
 from quarry.sources.tables import read_table
 
 
@@ -47,3 +47,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the personal data in every document.
+
+    ``base_sha256`` covers emails, IP addresses, card and phone numbers;
+    ``spans`` lists these and all other kinds as kind:start:end.
+    """
+    base = ["email", "ip", "card", "phone"]
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in base],
+        sha256(listed(F.filter("spans", lambda s: s["kind"].isin(base)))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
