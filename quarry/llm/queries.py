@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, personal_data, simhash
+from quarry.llm import bpe, decontaminate, personal_data, quality, simhash, url_filter
 from quarry.sources.tables import read_table
 
 
@@ -67,3 +67,37 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         sha256(listed(F.filter("spans", lambda s: s["kind"].isin(base)))).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, small edits included, with the item and its edit distance."""
+    found = decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+# Which parts of the web the crawl may use: host/path of a rule -> its verdict.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, with the given rule that decided, if one did."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is good enough to keep.
+
+    ``base_failed`` marks texts of fewer than 50 words and texts of which more than half repeats.
+    """
+    counted = quality.measures(read_table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return counted.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality.verdict()).alias("kept"),
+    )
