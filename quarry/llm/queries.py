@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontaminate, personal_data, quality, simhash, url_filter
+from quarry.llm import bpe, decontaminate, personal_data, quality, simhash, toxicity, url_filter
+from quarry.llm.texts import fold_of
 from quarry.sources.tables import read_table
 
 
@@ -101,3 +102,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality.verdict()).alias("kept"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a reader would call each document toxic.
+
+    The model learns from labelled documents outside the held-out fifth.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return (
+        model.score(docs.select("doc_id", "text"))
+        .select("row.doc_id", "score")
+        .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    )
