@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontaminate, personal_data, quality, simhash, toxicity, url_filter
+from quarry.llm import bpe, decontaminate, language, personal_data, quality, simhash, toxicity, url_filter
 from quarry.llm.texts import fold_of
 from quarry.sources.tables import read_table
 
@@ -117,3 +117,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("row.doc_id", "score")
         .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    model = spark.sparkContext.broadcast(language.fit(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )

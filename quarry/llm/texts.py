@@ -18,8 +18,8 @@ WORD_BREAKS = " \t\n\x0b\f\r"
 PIECE_BYTES = 4 << 20
 
 
-def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Cut Arrow batches of texts into runs of about ``PIECE_BYTES``, which bounds a worker's memory."""
+def pieces(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Cut Arrow batches that hold texts into runs of about ``PIECE_BYTES``, which bounds a worker's memory."""
     for batch in batches:
         step = max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
         for start in range(0, len(batch), step):
