@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontaminate, language, personal_data, quality, simhash, toxicity, url_filter
+from quarry.llm import bpe, decontaminate, language, language_model, personal_data, quality, simhash, toxicity, url_filter
 from quarry.llm.texts import fold_of
 from quarry.sources.tables import read_table
 
@@ -127,3 +127,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of the documents outside the held-out seventh."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 7) == 2
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        F.col("id").alias("doc_id"), fold_of(F.col("id"), 7).eqNullSafe(2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
