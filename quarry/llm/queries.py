@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontaminate, language, language_model, personal_data, quality, simhash, toxicity, url_filter
+from quarry.llm import (
+    bpe, decontaminate, language, language_model, personal_data, quality, repeats, simhash, toxicity, url_filter,
+)
 from quarry.llm.texts import fold_of
 from quarry.sources.tables import read_table
 
@@ -138,3 +140,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), fold_of(F.col("id"), 7).eqNullSafe(2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
     )
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words in passages of 35 words or more that the corpus repeats."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=35)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
