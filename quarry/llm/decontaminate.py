@@ -128,7 +128,8 @@ def item_blocks(benchmark: DataFrame, min_chars: int, id_col: str, text_col: str
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         texts = [(r["id"], plain(r["text"])) for r in rows]
-        yield [(i, t) for i, t in texts if len(t) >= min_chars]
+        if texts := [(i, t) for i, t in texts if len(t) >= min_chars]:
+            yield texts
 
 
 def find_leaks(
