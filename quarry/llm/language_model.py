@@ -204,6 +204,24 @@ class LanguageModel:
     words: int
 
 
+def head_words(counts: DataFrame) -> DataFrame:
+    """The end token first, then the words above the lowest frequency that at most ``HEAD_WORDS`` words reach.
+
+    Frequencies are compared in steps of an eighth of a power of two, so the
+    driver sees a few hundred numbers, not the vocabulary.
+    """
+    step = F.floor(8 * F.log2("n"))
+    words = counts.where((F.col("n") >= HEAD_COUNT) & (F.col("word") != F.lit(END))).withColumn("step", step)
+    least, size = float("inf"), 0
+    for row in sorted(words.groupBy("step").count().collect(), reverse=True):
+        size += row["count"]
+        if size > HEAD_WORDS:
+            break
+        least = row["step"]
+    end = counts.where(F.col("word") == F.lit(END))
+    return end.unionByName(words.where(F.col("step") >= least).drop("step"))
+
+
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Train on all rows of ``docs``; null texts count as empty."""
     spark = docs.sparkSession
@@ -212,8 +230,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Lang
         texts.select("text").mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     )
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    frequent = counts.where((F.col("n") >= HEAD_COUNT) | (F.col("word") == F.lit(END)))
-    head = frequent.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    head = head_words(counts).toPandas()
     symbols = Symbols([bytes(w) for w in head["word"]] or [END])
     head_counts = head["n"].to_numpy(np.float64) if len(head) else np.zeros(1)
 
@@ -233,7 +250,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Lang
     frequency = np.concatenate([head_counts, class_counts]) + 1
     model = HiddenMarkovModel.random(symbols, frequency / frequency.sum())
     model.head_counts, model.class_sizes = head_counts, class_sizes
-    short = texts.where(F.length("text") <= START_CHARS).orderBy(F.xxhash64("id"), "id").limit(START_ROWS)
+    # Every text has one end token, which tells how many texts there are.
+    share = 2 * START_ROWS / max(1.0, head_counts[0])
+    chosen = (F.length("text") <= START_CHARS) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    short = texts.where(chosen).limit(START_ROWS)
     model = fit_start([r["text"].encode() for r in short.select("text").collect()], model)
     for _ in range(ROUNDS):
         model = baum_welch(texts, model)

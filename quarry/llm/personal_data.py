@@ -127,10 +127,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for rank, kind in enumerate(kinds):
         # A match starts after all gaps up to it and all matches before it; there is one gap more than matches.
-        steps = F.transform(
-            F.col("found"),
-            lambda hit, i: F.length(F.get("gaps", i)).cast("bigint")
-            + F.when(i > 0, F.length(F.get("found", i - 1))).otherwise(F.lit(0)),
+        steps = F.zip_with(
+            F.col("gaps"), F.concat(F.array(F.lit("")), F.col("found")),
+            lambda gap, before: (F.length(gap) + F.length(before)).cast("bigint"),
         )
         spans = F.zip_with(
             F.arrays_zip("starts", "gaps"), F.col("found"),
