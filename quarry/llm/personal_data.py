@@ -145,7 +145,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .drop("found", "gaps", "starts")
         )
     each = [F.coalesce(F.col(f"spans_{rank}"), F.array()) for rank in range(len(kinds))]
-    return rows.select("id", F.array_sort(F.concat(*each)).alias("spans"))
+    # A one-row generator keeps a filter on the spans from being pushed below, where it would repeat every step.
+    return rows.select("id", F.inline(F.array(F.struct(F.array_sort(F.concat(*each)).alias("spans")))))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:

@@ -102,7 +102,8 @@ def measures(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") ->
         "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_capital_words": F.size(F.filter("words", lambda w: w.rlike("^[^a-z]*[A-Z][^a-z]*[A-Z][^a-z]*$"))),
     }
-    return rows.select("id", *[c.cast("bigint").alias(name) for name, c in counts.items()])
+    # A one-row generator: without it, a filter on the counts would be pushed below every step above and repeat them all.
+    return rows.select("id", F.inline(F.array(F.struct(*[c.cast("bigint").alias(name) for name, c in counts.items()]))))
 
 
 def verdict(rules: list[Rule] = RULES) -> Column:
