@@ -34,7 +34,9 @@ def elastic_net_one_feature(
 
     With correlation rho, population deviations sx and sy and means mx, my:
     slope = sign(rho) * max(|rho| - reg*l1/sy, 0) / (1 + reg*(1-l1)/sy) * sy/sx
-    and intercept = my - slope * mx.
+    and intercept = my - slope * mx.  A constant label gives slope 0; a
+    constant feature under a varying label says nothing about the slope, which
+    is then null like the intercept.
     """
     y, x = F.col(label), F.col(feature)
     stats = train.agg(
@@ -43,11 +45,14 @@ def elastic_net_one_feature(
         F.avg(y).alias("my"),
         F.stddev_pop(x).alias("sx"),
         F.stddev_pop(y).alias("sy"),
-        F.corr(y, x).alias("rho"),
+        F.covar_pop(y, x).alias("cov"),
     )
-    rho, sx, sy = F.col("rho"), F.col("sx"), F.col("sy")
-    shrunk = F.greatest(F.abs(rho) - F.lit(reg * l1_ratio) / sy, F.lit(0.0))
-    slope = F.signum(rho) * shrunk / (F.lit(1.0) + F.lit(reg * (1 - l1_ratio)) / sy) * sy / sx
+    sx, sy = F.col("sx"), F.col("sy")
+    rho = F.try_divide("cov", sx * sy)
+    shrunk = F.abs(rho) - F.try_divide(F.lit(reg * l1_ratio), sy)
+    penalty = F.lit(1.0) + F.try_divide(F.lit(reg * (1 - l1_ratio)), sy)
+    varying = F.when(shrunk <= 0, 0.0).otherwise(F.try_divide(F.signum(rho) * shrunk / penalty * sy, sx))
+    slope = F.when(sy == 0, 0.0).otherwise(varying)
     return stats.select(
         "n_train",
         slope.alias("slope"),

@@ -1,55 +1,35 @@
-"""Frequent items with a bounded error (Misra-Gries summaries).
-
-Each Arrow batch of items is summarised by the Misra-Gries rule with ``m``
-counters: count exactly, take the (m+1)-th largest count t, keep the items
-above t with t subtracted.  Each kept estimate is at most the batch's true
-count and at least that minus n_batch / (m + 1).  Summaries are mergeable
-(Agarwal et al., "Mergeable Summaries", PODS 2012): summing them over all
-batches gives estimates within N / (m + 1) of the true count, N the total.
-Only at most m items per batch are shuffled, whatever the vocabulary size.
-"""
+"""Frequent items with a bounded error."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _summaries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch["item"].value_counts()
-            if len(counts) > counters:
-                threshold = counts.iloc[counters]
-                counts = counts[counts > threshold] - threshold
-            yield pd.DataFrame({"item": counts.index.astype(str), "est": counts.values.astype("int64")})
-
-    return summarise
+# A frequent-items sketch that tracks m items is wrong by at most SKETCH_ERROR * N / m.
+SKETCH_ERROR = 3.5
 
 
 def frequent_items(items: DataFrame, support: float = 0.001) -> DataFrame:
-    """``(item, est_n)`` for items with estimated count above ``support * N``.
+    """``(item, est_n)`` for the frequent values of the first column, by one mergeable sketch.
 
     Guarantees, with N the number of items: every item with true count above
     2 * support * N is returned; none below support * N is; every estimate is
-    within support * N of the true count (never above it).
+    within support * N of the true count.  The sketch is wrong by at most half
+    of support * N, and the cut-off lies half-way between the two bounds.  Only
+    sketches are shuffled, whatever the vocabulary size.
     """
     if not 0 < support < 1:
         raise ValueError("support must lie strictly between 0 and 1")
-    counters = math.ceil(1 / support)
-    summaries = items.select(F.col(items.columns[0]).cast("string").alias("item")).mapInPandas(
-        _summaries(counters), "item string, est long"
+    tracked = 2 ** math.ceil(math.log2(2 * SKETCH_ERROR / support))
+    most = min(tracked, math.ceil(1 / support) + 1)
+    item = F.col(items.columns[0]).cast("string")
+    found = items.agg(
+        F.call_function("approx_top_k", item, F.lit(most), F.lit(tracked)).alias("top"), F.count(item).alias("total")
     )
-    total = items.agg(F.count("*").alias("__n"))
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est_n"))
     return (
-        merged.crossJoin(F.broadcast(total))
-        .where(F.col("est_n") > F.lit(support) * F.col("__n"))
-        .select(F.col("item"), F.col("est_n").cast("bigint").alias("est_n"))
+        found.select("total", F.explode("top").alias("top"))
+        .where(F.col("top.count") > 1.5 * support * F.col("total"))
+        .select(F.col("top.item").alias("item"), F.col("top.count").alias("est_n"))
     )

@@ -8,14 +8,13 @@ shuffle.  Titles are attached after aggregating, one title per id.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.lookup import names_for, one_name_per_id
 from quarry.operators.ranking import top_k
 from quarry.sources.tables import read_table
-from quarry.storage import run_folder, write_table
+from quarry.storage import folder_names, is_committed, run_folder, write_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -124,15 +123,15 @@ MOST_RATED_MOVIES_SQL = (
 )
 
 
-def distinct_raters_per_movie_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++, relative error ``rsd``).
+def distinct_raters_per_movie_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie, within 10% of the true number.
 
-    The sketches merge map-side, so a heavily rated movie costs one sketch per
-    partition, not one row per rating.
+    The sketches are exact for a few users, start small and grow with the
+    movie, and merge on the map side, so a heavily rated movie costs one sketch
+    per partition.  4,096 registers give a standard error of 1.6%.
     """
-    return ratings(spark, data_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("est_users")
-    )
+    sketches = ratings(spark, data_dir).groupBy("movie_id").agg(F.hll_sketch_agg("user_id", 12).alias("users"))
+    return sketches.select("movie_id", F.hll_sketch_estimate("users").alias("est_users"))
 
 
 # ---------------------------------------------------------------------------
@@ -154,27 +153,17 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException as err:
-        # A missing or empty table folder has no versions yet.
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return []
-        raise
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("version="):
-                found.add(int(part.split("=", 1)[1]))
-    return sorted(found)
+    """The version numbers of a table, written completely or not."""
+    names = folder_names(spark, table_dir)
+    return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
 
 
 def current_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest version of a current-rating table, or None if it has none."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]}").select(*RATING_COLUMNS)
+    """The newest completely written version of a current-rating table, or None if it has none."""
+    for version in reversed(_versions(spark, table_dir)):
+        if is_committed(spark, f"{table_dir}/version={version}"):
+            return spark.read.parquet(f"{table_dir}/version={version}").select(*RATING_COLUMNS)
+    return None
 
 
 def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
@@ -182,16 +171,15 @@ def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataF
 
     New keys are inserted and older ratings replaced; a late row older than
     the stored one never wins.  Each merge writes a new version folder
-    (``version=<n>``) and leaves the previous one intact, so a failed merge
-    never damages the stored table.  Returns the new version.
+    (``version=<n>``) and leaves the earlier ones intact.  A version that a
+    crashed merge left half-written is never read, and a merge fails rather
+    than write to a version that another one has begun.  Returns the new version.
     """
     incoming = valid_ratings(batch.select(*RATING_COLUMNS))
-    versions = _versions(spark, table_dir)
     stored = current_latest(spark, table_dir)
     combined = incoming if stored is None else stored.unionByName(incoming)
-    nxt = (versions[-1] + 1) if versions else 0
-    target = f"{table_dir}/version={nxt}"
-    write_table(latest_per_key(combined).select(*RATING_COLUMNS), target)
+    target = f"{table_dir}/version={max(_versions(spark, table_dir), default=-1) + 1}"
+    latest_per_key(combined).select(*RATING_COLUMNS).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select(*RATING_COLUMNS)
 
 
@@ -205,3 +193,60 @@ RATINGS_LATEST_SQL = """
 SELECT user_id, movie_id, arg_max(rating, rated_at * 10 + rating) AS rating, max(rated_at) AS rated_at
 FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id, movie_id
 """
+
+
+def best_movies_by_genre(spark: SparkSession, data_dir: str, support_above: int = 50, k: int = 10) -> DataFrame:
+    """The ``k`` movies of every genre with the best mean current rating, ranked from 1.
+
+    Movies need more than ``support_above`` raters.  Ties go to the movie with
+    more raters, then to the smaller id.
+    """
+    current = latest_per_key(valid_ratings(ratings(spark, data_dir)))
+    rated = current.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("n"))
+    genres = (
+        read_table(spark, data_dir, "movies").select("movie_id", F.explode("genres").alias("genre"))
+        .where(F.col("genre").isNotNull()).distinct()
+    )
+    order = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.desc("n"), "movie_id")
+    best = (
+        rated.where(F.col("n") > support_above).join(genres, "movie_id")
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    )
+    return best.join(titles(spark, data_dir), "movie_id", "left").select(
+        "genre", "rank", "movie_id", "title", "mean_rating", "n"
+    )
+
+
+BEST_MOVIES_BY_GENRE_SQL = (
+    "WITH latest AS (" + RATINGS_LATEST_SQL + """),
+rated AS (SELECT movie_id, avg(rating) AS mean_rating, count(*) AS n FROM latest GROUP BY movie_id HAVING count(*) > 50),
+genres AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) WHERE genre IS NOT NULL),
+names AS (SELECT movie_id, min(title) AS title FROM movies GROUP BY movie_id),
+ranked AS (
+  SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, n DESC, movie_id) AS INTEGER) AS rank,
+         movie_id, mean_rating, n
+  FROM rated JOIN genres USING (movie_id))
+SELECT genre, rank, movie_id, title, mean_rating, n FROM ranked LEFT JOIN names USING (movie_id) WHERE rank <= 10
+"""
+)
+
+
+def load_movie_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ids and titles of a raw catalog file as a table, and quarantine the lines without them.
+
+    Lines are ISO-8859-1 bytes with fields between ``|``.  A valid one starts
+    with a 64-bit id in digits and has a second field, the title, which is kept
+    as written (null when empty).  Valid lines go to ``<out_dir>/catalog``, the
+    others to ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or run_folder(spark, "tables", "movie_catalog")
+    lines = read_table(spark, data_dir, "catalog_lines").select("value")
+    fields = F.split(F.decode("value", "ISO-8859-1"), r"\|")
+    number = F.get(fields, 0)
+    movie_id = F.when(number.rlike("^[0-9]+$") & ~number.contains("\n"), number.try_cast("bigint"))
+    parsed = lines.select(
+        "value", F.when(F.size(fields) >= 2, movie_id).alias("movie_id"), F.nullif(F.get(fields, 1), F.lit("")).alias("title")
+    )
+    write_table(parsed.where(F.col("movie_id").isNotNull()).select("movie_id", "title"), f"{out_dir}/catalog")
+    write_table(parsed.where(F.col("movie_id").isNull()).select("value"), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/catalog")

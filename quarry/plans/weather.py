@@ -148,3 +148,40 @@ READINGS_FAHRENHEIT_SQL = (
     f"SELECT station_id, obs_date, measure_type, {_F.format('temperature')} AS temp_f FROM weather_obs "
     "WHERE measure_type IN ('TMIN', 'TMAX', 'TAVG')"
 )
+
+
+def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month (yyyymm): mean daily low and high in Fahrenheit, and precipitation in mm.
+
+    A day has one value per measure: its lowest TMIN, highest TMAX and greatest
+    PRCP among the usable observations.  Days without a value don't count.
+    """
+    usable = observations(spark, data_dir).where(observation_problem().isNull())
+    value = F.col("temperature").cast("double")
+
+    def of(measure: str) -> F.Column:
+        return F.when(F.col("measure_type") == measure, value)
+
+    days = (
+        usable.where(F.col("measure_type").isin("TMIN", "TMAX", "PRCP"))
+        .groupBy("station_id", "obs_date")
+        .agg(F.min(of("TMIN")).alias("low"), F.max(of("TMAX")).alias("high"), F.max(of("PRCP")).alias("rain"))
+    )
+    month = F.floor(F.col("obs_date") / 100).cast("int")
+    return days.groupBy("station_id", month.alias("month")).agg(
+        (F.avg("low") * 0.1 * 1.8 + 32).alias("low_f"),
+        (F.avg("high") * 0.1 * 1.8 + 32).alias("high_f"),
+        (F.sum("rain") * 0.1).alias("precipitation_mm"),
+    )
+
+
+STATION_MONTHLY_CLIMATE_SQL = (
+    "WITH days AS (SELECT station_id, obs_date // 100 AS month, min(temperature) FILTER (measure_type = 'TMIN') AS low, "
+    "max(temperature) FILTER (measure_type = 'TMAX') AS high, max(temperature) FILTER (measure_type = 'PRCP') AS rain FROM ("
+    + LOAD_WEATHER_OBS_SQL
+    + """) WHERE measure_type IN ('TMIN', 'TMAX', 'PRCP') GROUP BY station_id, obs_date)
+SELECT station_id, CAST(month AS INTEGER) AS month, avg(CAST(low AS DOUBLE)) * 0.1 * 1.8 + 32 AS low_f,
+       avg(CAST(high AS DOUBLE)) * 0.1 * 1.8 + 32 AS high_f, sum(CAST(rain AS DOUBLE)) * 0.1 AS precipitation_mm
+FROM days GROUP BY station_id, month
+"""
+)

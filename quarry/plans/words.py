@@ -56,7 +56,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_words_approx(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
-    """Frequent Unicode words with counts within ``support * N`` (Misra-Gries summaries)."""
+    """Frequent Unicode words with counts within ``support * N`` of the true ones."""
     found = frequent_items(words(book(spark, data_dir), "unicode"), support)
     return found.select(F.col("item").alias("word"), "est_n")
 

@@ -90,7 +90,30 @@ class StepTable:
         remove_own(self.spark, f"{self.folder}/{self.version - 1}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the running job itself created, on any file system that Spark can write."""
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, for any store that Spark can read."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job itself created."""
+    target, store = _located(spark, path)
+    store.delete(target, True)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target, store = _located(spark, path)
+    return store.getFileStatus(target).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly in a folder, without looking into them; none if it doesn't exist."""
+    target, store = _located(spark, path)
+    return [entry.getPath().getName() for entry in store.listStatus(target)] if store.exists(target) else []
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder was finished: Spark leaves a ``_SUCCESS`` file last."""
+    target, store = _located(spark, f"{path}/_SUCCESS")
+    return store.exists(target)

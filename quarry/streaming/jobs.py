@@ -24,7 +24,7 @@ from quarry.functions.numeric import MONEY, fahrenheit_2dp, to_money
 from quarry.operators.graph import parse_adjacency
 from quarry.operators.lookup import one_name_per_id
 from quarry.operators.text import word_occurrences
-from quarry.storage import run_folder
+from quarry.storage import is_folder, run_folder
 
 from .results import read_current, run_until_caught_up, stream_source
 
@@ -40,15 +40,19 @@ class StreamFolders:
     max_files_per_trigger: int | None = None
 
     @classmethod
-    def for_table(cls, spark: SparkSession, data_dir: str, table: str, name: str) -> "StreamFolders":
-        """Stream the stored table ``<data_dir>/<table>.parquet``, a single file or a folder of parts."""
-        base = run_folder(spark, "streams", name)
+    def for_table(
+        cls, spark: SparkSession, data_dir: str, table: str, name: str, run_dir: str | None = None
+    ) -> "StreamFolders":
+        """Stream the stored table ``<data_dir>/<table>.parquet``, a single file or a folder of parts.
+
+        The result and the progress are kept in ``run_dir``, or in a new folder without one.
+        """
+        base = (run_dir or run_folder(spark, "streams", name)).rstrip("/")
         path = f"{data_dir.rstrip('/')}/{table}.parquet"
-        files = spark.read.parquet(path).inputFiles()
-        if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
-            # One file: stream the data folder, keeping only that file name.
-            return cls(data_dir, f"{table}.parquet", f"{base}/result", f"{base}/checkpoint")
-        return cls(path, None, f"{base}/result", f"{base}/checkpoint")
+        if is_folder(spark, path):
+            return cls(path, None, f"{base}/result", f"{base}/checkpoint")
+        # One file: stream the data folder, keeping only that file name.
+        return cls(data_dir, f"{table}.parquet", f"{base}/result", f"{base}/checkpoint")
 
     def source(self, spark: SparkSession) -> DataFrame:
         return stream_source(spark, self.source_dir, self.glob, self.max_files_per_trigger)
@@ -89,30 +93,13 @@ def movie_rating_counts(spark: SparkSession, folders: StreamFolders, catalog: Da
     return _run(spark, agg, folders, ["movie_id"], _schema("movie_id bigint, n bigint, title string"), with_titles)
 
 
-def _utc_day(seconds: F.Column) -> F.Column:
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
-
-
-def ratings_per_day(spark: SparkSession, folders: StreamFolders, max_lateness_days: int | None = None) -> DataFrame:
+def ratings_per_day(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Running rating events per UTC calendar day of ``rated_at`` (Unix seconds).
 
-    By default every row counts however late it arrives, and the state holds
-    one counter per day seen.  With ``max_lateness_days`` the stream keeps a
-    watermark that far behind the newest event time and groups by one-day
-    event-time windows, so days older than the watermark leave the state; a
-    row later than that bound would then be dropped, so set it above the
-    lateness the source can have.
+    Every row counts however late it arrives; the state is one counter per day.
     """
-    src = folders.source(spark)
-    if max_lateness_days is None:
-        agg = src.groupBy(_utc_day(F.col("rated_at")).alias("day")).agg(F.count("*").alias("n"))
-    else:
-        timed = src.withColumn("event_time", F.timestamp_seconds("rated_at")).withWatermark(
-            "event_time", f"{int(max_lateness_days)} days"
-        )
-        windows = timed.groupBy(F.window("event_time", "1 day")).agg(F.count("*").alias("n"))
-        # One-day windows are aligned to the epoch, so each starts at 00:00 UTC.
-        agg = windows.select(_utc_day(F.unix_seconds(F.col("window.start"))).alias("day"), "n")
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    agg = folders.source(spark).groupBy(day.alias("day")).agg(F.count("*").alias("n"))
     return _run(spark, agg, folders, ["day"], _schema("day date, n bigint"))
 
 
@@ -144,42 +131,43 @@ def word_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return _run(spark, agg, folders, ["word"], _schema("word string, n bigint"))
 
 
-# Entry points over a data folder: each run starts a fresh stream over the
-# stored table and returns the result table once the stream has caught up.
+# Entry points over a data folder: each call reads the stored table as a stream
+# and returns the result table once it has caught up.  Called again with the same
+# ``run_dir``, a stream resumes and reads only the files that are new.
 
 
-def customer_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running exact spend per customer over the stored purchases, read as a stream."""
-    return customer_spend_totals(spark, StreamFolders.for_table(spark, data_dir, "purchases", "customer_spend"))
+    return customer_spend_totals(spark, StreamFolders.for_table(spark, data_dir, "purchases", "customer_spend", run_dir))
 
 
-def rating_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_histogram_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running rows per rating value over the stored ratings, read as a stream."""
-    return rating_value_counts(spark, StreamFolders.for_table(spark, data_dir, "ratings", "rating_histogram"))
+    return rating_value_counts(spark, StreamFolders.for_table(spark, data_dir, "ratings", "rating_histogram", run_dir))
 
 
-def movie_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_popularity_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running rating rows per movie, with titles, over the stored ratings read as a stream."""
     catalog = spark.read.parquet(f"{data_dir.rstrip('/')}/movies.parquet")
-    folders = StreamFolders.for_table(spark, data_dir, "ratings", "movie_popularity")
+    folders = StreamFolders.for_table(spark, data_dir, "ratings", "movie_popularity", run_dir)
     return movie_rating_counts(spark, folders, catalog)
 
 
-def ratings_per_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_per_day_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running rating events per UTC day over the stored ratings, read as a stream."""
-    return ratings_per_day(spark, StreamFolders.for_table(spark, data_dir, "ratings", "ratings_per_day"))
+    return ratings_per_day(spark, StreamFolders.for_table(spark, data_dir, "ratings", "ratings_per_day", run_dir))
 
 
-def hero_degrees_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hero_degrees_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running neighbour entries per hero over the stored adjacency lines, read as a stream."""
-    return hero_degree_totals(spark, StreamFolders.for_table(spark, data_dir, "hero_links", "hero_degrees"))
+    return hero_degree_totals(spark, StreamFolders.for_table(spark, data_dir, "hero_links", "hero_degrees", run_dir))
 
 
-def station_min_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_min_temperature_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running lowest TMIN per station in Fahrenheit over the stored observations, read as a stream."""
-    return station_min_tmin(spark, StreamFolders.for_table(spark, data_dir, "weather_obs", "station_min_temperature"))
+    return station_min_tmin(spark, StreamFolders.for_table(spark, data_dir, "weather_obs", "station_min_temperature", run_dir))
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running Unicode word counts over the stored book lines, read as a stream."""
-    return word_totals(spark, StreamFolders.for_table(spark, data_dir, "book_lines", "word_count"))
+    return word_totals(spark, StreamFolders.for_table(spark, data_dir, "book_lines", "word_count", run_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import heroes, movies, spend, weather, words
@@ -81,13 +81,35 @@ def test_ratings_per_day_counts_late_rows(spark, odd, tmp_path):
     assert sum(got.values()) == spark.read.parquet(f"{odd}/ratings.parquet").count()
 
 
-def test_ratings_per_day_with_watermark_keeps_every_row(spark, sf001, tmp_path):
-    # Files land in the table's own arrival order, one chunk after another, as a live source would.
-    landing = str(tmp_path / "days-wm-in")
-    table = spark.read.parquet(f"{sf001}/ratings.parquet").withColumn("arrival", F.monotonically_increasing_id())
-    chunks = table.withColumn("chunk", F.ntile(6).over(Window.orderBy("arrival")))
-    for chunk in range(1, 7):
-        chunks.where(F.col("chunk") == chunk).drop("chunk", "arrival").coalesce(1).write.mode("append").parquet(landing)
-    plain = jobs.ratings_per_day(spark, folders(str(tmp_path / "plain"), landing, 1))
-    bounded = jobs.ratings_per_day(spark, folders(str(tmp_path / "bounded"), landing, 1), max_lateness_days=120)
-    assert as_set(bounded) == as_set(plain)
+STORED = {
+    "customer_spend_stream": ("purchases", jobs.customer_spend_stream, spend.customer_spend),
+    "rating_histogram_stream": ("ratings", jobs.rating_histogram_stream, movies.rating_histogram),
+    "movie_popularity_stream": ("ratings", jobs.movie_popularity_stream, movies.movie_popularity_named),
+    "hero_degrees_stream": ("hero_links", jobs.hero_degrees_stream, heroes.hero_degrees),
+    "station_min_temperature_stream": ("weather_obs", jobs.station_min_temperature_stream, weather.station_min_temperature),
+    "word_count_stream": ("book_lines", jobs.word_count_stream, words.word_count_unicode),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORED))
+def test_stored_table_stream_resumes(spark, odd, tmp_path, name):
+    """A second call with the same run folder reads only the new files and reaches the batch answer."""
+    table, stream, batch = STORED[name]
+    data, run = str(tmp_path / "data"), str(tmp_path / "run")
+    spark.read.parquet(f"{odd}/movies.parquet").write.parquet(f"{data}/movies.parquet")
+    first, second = spark.read.parquet(f"{odd}/{table}.parquet").randomSplit([0.5, 0.5], seed=1)
+    first.write.parquet(f"{data}/{table}.parquet")
+    assert as_set(stream(spark, data, run)) == as_set(batch(spark, data))
+    second.write.mode("append").parquet(f"{data}/{table}.parquet")
+    assert as_set(stream(spark, data, run)) == as_set(batch(spark, data))
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    data, run = str(tmp_path / "data"), tmp_path / "run"
+    spark.createDataFrame([(1,), (1,), (5,)], "rated_at bigint").write.parquet(f"{data}/ratings.parquet")
+    before = as_set(jobs.ratings_per_day_stream(spark, data, str(run)))
+    # As after a crash between writing a batch and noting it: its commit entry is missing.
+    for entry in (run / "checkpoint" / "commits").iterdir():
+        if entry.name.strip(".").split(".")[0] == "0":
+            entry.unlink()
+    assert as_set(jobs.ratings_per_day_stream(spark, data, str(run))) == before
