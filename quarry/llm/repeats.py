@@ -32,7 +32,7 @@ from quarry.llm.texts import as_bytes, pieces
 from quarry.storage import StepTable
 
 ANCHOR = 10
-MOST_SEGMENTS = 200
+MOST_SEGMENTS = 4_000  # an automaton of as many takes about 130 MB
 CACHED_WORDS = 500_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -260,21 +260,25 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
         F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text")
     )
     key = ["id", "copy"]
-    anchors = StepTable(spark, "anchors").write(texts.select(*key, F.explode(anchor_list(F.col("text"), window)).alias("anchor")))
+    steps = StepTable(spark, "repeats")
+    anchors = steps.write(texts.select(*key, F.explode(anchor_list(F.col("text"), window)).alias("anchor")))
     twice = anchors.groupBy("anchor").count().where(F.col("count") > 1)
     wanted = anchors.join(twice, "anchor", "left_semi").groupBy(*key).agg(F.collect_set("anchor").alias("wanted"))
 
-    segments = StepTable(spark, "segments").write(cut_segments(texts.join(wanted, key), window))
+    segments = steps.write(cut_segments(texts.join(wanted, key), window))
+    steps.drop_older()
     distinct = StepTable(spark, "distinct-segments").write(
         segments.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.first("segment").alias("segment"))
     )
+    # From here on, texts are needed only once for each distinct segment.
+    places = steps.write(segments.drop("segment"))
+    steps.drop_older()
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > MOST_SEGMENTS)
     repeated = match_segments(distinct.join(crowded, "anchor", "left_anti"), window).unionByName(
         match_windows(distinct.join(crowded, "anchor", "left_semi"), window)
     )
     spans = (
-        segments.select(*key, "anchor", "digest", "start")
-        .join(repeated, ["anchor", "digest"])
+        places.join(repeated, ["anchor", "digest"])
         .groupBy(*key)
         .agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("after")).alias("after"))).alias("spans"))
     )

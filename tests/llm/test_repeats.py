@@ -21,7 +21,7 @@ def plain_kept(texts: list[str | None], window: int) -> list[str]:
     return kept
 
 
-@pytest.mark.parametrize("most_segments", [200, 2])
+@pytest.mark.parametrize("most_segments", [4000, 2])
 def test_kept_words(spark, monkeypatch, most_segments):
     """With few segments allowed in one place, most windows are counted one by one; the result is the same."""
     monkeypatch.setattr(repeats, "MOST_SEGMENTS", most_segments)
