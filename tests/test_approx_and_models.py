@@ -122,3 +122,18 @@ def test_als_fit_quality_with_its_own_settings(spark):
     assert q.n == n
     assert abs(q.baseline_rmse - baseline) < 1e-9
     assert q.rmse <= 0.8 * q.baseline_rmse
+
+
+def test_als_takes_any_64_bit_id(spark, tables):
+    big = 2**40
+    ratings = [(big + u, -big * m, 1 + (u + m) % 5, 0) for u in range(30) for m in range(1, 9) if (u + m) % 3]
+    data = tables(
+        ratings=(ratings, "user_id bigint, movie_id bigint, rating int, rated_at bigint"),
+        movies=([(-big, "One")], "movie_id bigint, title string"),
+    )
+    recs = recommend.als_user_recommendations(spark, data, user_id=big + 3, n=4, rank=4).collect()
+    assert [r.rank for r in sorted(recs, key=lambda r: r.rank)] == [1, 2, 3, 4]
+    assert {r.movie_id for r in recs} <= {-big * m for m in range(1, 9)}
+    assert recommend.als_user_recommendations(spark, data, user_id=3, n=4, rank=4).count() == 0
+    ids = {(r.kind, r.id) for r in recommend.als_factors(spark, data, rank=4).collect()}
+    assert ids == {("user", big + u) for u in range(30)} | {("movie", -big * m) for m in range(1, 9)}
