@@ -4,7 +4,7 @@ For a lookup table that already lives in Python (a handful of codes and
 labels), a vectorised pandas UDF maps a whole Arrow batch at a time.  The
 dictionary is sent to each executor once as a broadcast variable, so its
 size is checked first; anything larger belongs in a DataFrame and a join
-(``quarry.operators.lookup.attach_names``).
+(``quarry.operators.lookup.one_name_per_id``).
 """
 
 from __future__ import annotations

@@ -51,16 +51,6 @@ def ascii_words(text: Column) -> Column:
     return F.transform(split_regex_drop_empty(text, ASCII_WORD_SEPARATORS), F.lower)
 
 
-def tokens(text: Column, tokenizer: str) -> Column:
-    """Array of tokens of ``text`` under the named tokenizer."""
-    if tokenizer == "space":
-        return space_tokens(text)
-    if tokenizer == "unicode":
-        return unicode_words(text)
-    if tokenizer == "ascii":
-        return ascii_words(text)
-    raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
-
 
 def whitespace_tokens(text: Column) -> Column:
     """Tokens separated by runs of whitespace; leading or trailing runs give none."""

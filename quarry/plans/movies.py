@@ -112,7 +112,7 @@ def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """
     counts = rating_counts(ratings(spark, data_dir))
     best = top_k(counts, [F.col("n").desc(), F.col("movie_id").asc()], k)
-    named = best.join(F.broadcast(titles_for(spark, data_dir, best)), "movie_id", "left")
+    named = best.join(titles_for(spark, data_dir, best), "movie_id", "left")
     return named.select("rank", "movie_id", "n", "title")
 
 
