@@ -187,6 +187,24 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     return arriving.agg(F.count("*").alias("hits")).select(F.lit(d).cast("int").alias("distance"), "hits")
 
 
+def shortest_path(edges: DataFrame, source: int, target: int, max_depth: int = 10) -> list[int]:
+    """The vertices of a shortest directed path, empty when ``target`` is out of reach.
+
+    A search against the edges finds every vertex's distance to the target.
+    The path then takes, step by step, the smallest neighbour that is one hop
+    closer; the driver sees one vertex per step.
+    """
+    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    found = bfs(backwards, target, max_depth, target=source)
+    if found.target_distance is None:
+        return []
+    path = [int(source)]
+    for left in range(found.target_distance - 1, -1, -1):
+        closer = found.distances.where(F.col("distance") == left).select(F.col("hero_id").alias("dst"))
+        path.append(edges.where(F.col("src") == path[-1]).join(closer, "dst", "left_semi").agg(F.min("dst")).first()[0])
+    return path
+
+
 def bfs_level_profile(distances: DataFrame, out_degrees: DataFrame) -> DataFrame:
     """Per distance: vertices at it and neighbour entries on their lines."""
     return (

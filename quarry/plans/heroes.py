@@ -94,11 +94,11 @@ def most_obscure_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named hero tied at the fewest space-separated entries.
 
     The minimum is taken over all heroes that start a line; names are joined
-    afterwards, so unnamed heroes at the minimum leave no row.  Each distinct
-    name of such a hero gives a row.
+    afterwards, so unnamed heroes at the minimum leave no row.  Each name line
+    of such a hero gives a row, repeated lines too.
     """
     lowest = rows_at_minimum(hero_degrees_empty_tokens(spark, data_dir), "degree")
-    names = load_hero_names(spark, data_dir).where(F.col("name").isNotNull() & F.col("hero_id").isNotNull()).distinct()
+    names = load_hero_names(spark, data_dir).where(F.col("name").isNotNull() & F.col("hero_id").isNotNull())
     return lowest.join(names, "hero_id", "inner").select("hero_id", "name", "degree")
 
 
@@ -114,6 +114,20 @@ def degrees_of_separation(
     return graph.degrees_of_separation(hero_edges(spark, data_dir), source, target, max_depth)
 
 
+def hero_connection_path(
+    spark: SparkSession, data_dir: str, source: int = SOURCE_HERO, target: int = TARGET_HERO, max_depth: int = 10
+) -> DataFrame:
+    """The heroes on a shortest path from ``source`` to ``target``, a row per step from 0, with their names.
+
+    Among equally short paths the one with the smaller id at the first
+    difference is taken.  No rows when the target is out of reach.
+    """
+    path = graph.shortest_path(hero_edges(spark, data_dir), source, target, max_depth)
+    steps = spark.createDataFrame(list(enumerate(path)), "step int, hero_id bigint")
+    names = names_for(load_hero_names(spark, data_dir), steps, "hero_id", "name")
+    return steps.join(names, "hero_id", "left").select("step", "hero_id", "name")
+
+
 def bfs_level_profile(spark: SparkSession, data_dir: str, source: int = SOURCE_HERO, max_depth: int = 10) -> DataFrame:
     """Heroes and outgoing neighbour entries at each BFS level from ``source``."""
     distances = graph.bfs_distances(hero_edges(spark, data_dir), source, max_depth)
@@ -149,7 +163,7 @@ MOST_POPULAR_HERO_SQL = (
 )
 MOST_OBSCURE_HEROES_SQL = (
     "WITH d AS (" + HERO_DEGREES_EMPTY_TOKENS_SQL + "), names AS (" + LOAD_HERO_NAMES_SQL + ")"
-    + " SELECT DISTINCT d.hero_id, n.name, d.degree FROM d JOIN names n ON n.hero_id = d.hero_id"
+    + " SELECT d.hero_id, n.name, d.degree FROM d JOIN names n ON n.hero_id = d.hero_id"
     + " WHERE n.name IS NOT NULL AND d.degree = (SELECT min(degree) FROM d)"
 )
 # Breadth-first search from hero 5306 up to 10 hops, as a recursive CTE with set semantics.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import MONEY, to_money
+from quarry.operators.pairs import pairs_within_groups
 from quarry.operators.ranking import top_k
 from quarry.sources.tables import read_table
 from quarry.storage import run_folder, write_table
@@ -111,3 +112,40 @@ TOP_SPENDERS_SQL = (
     + "SELECT CAST(row_number() OVER (ORDER BY total DESC, customer_id) AS INTEGER) AS rank, customer_id, total "
     + "FROM totals ORDER BY total DESC, customer_id LIMIT 10"
 )
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two items with a common buyer: their common buyers, confidence both ways and lift.
+
+    A customer bought an item when any of their order lines for it has an
+    amount of zero or more.  Customers with very many items are split into
+    blocks, so their pairs are formed in many tasks.
+    """
+    bought = purchases(spark, data_dir).where(F.col("amount") >= 0).select("customer_id", "item_id").distinct()
+    buyers = bought.groupBy("item_id").agg(F.count("*").alias("buyers"))
+    everyone = bought.agg(F.countDistinct("customer_id").alias("customers"))
+    pairs = pairs_within_groups(bought, "customer_id", "item_id", [])
+    both = pairs.groupBy(F.col("item_id1").alias("item1"), F.col("item_id2").alias("item2")).agg(F.count("*").alias("customers_both"))
+    counted = (
+        both.join(buyers.select(F.col("item_id").alias("item1"), F.col("buyers").alias("c1")), "item1")
+        .join(buyers.select(F.col("item_id").alias("item2"), F.col("buyers").alias("c2")), "item2")
+        .crossJoin(F.broadcast(everyone))  # one row
+    )
+    together = F.col("customers_both").cast("double")
+    return counted.select(
+        "item1", "item2", "customers_both",
+        (together / F.col("c1")).alias("confidence_1_to_2"),
+        (together / F.col("c2")).alias("confidence_2_to_1"),
+        (together * F.col("customers") / (F.col("c1").cast("double") * F.col("c2"))).alias("lift"),
+    )
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT customer_id, item_id FROM purchases WHERE amount >= 0),
+c AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+both_ AS (SELECT a.item_id AS item1, b.item_id AS item2, count(*) AS n
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.item_id < b.item_id GROUP BY ALL)
+SELECT item1, item2, p.n AS customers_both, p.n / c1.n AS confidence_1_to_2, p.n / c2.n AS confidence_2_to_1,
+       CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT customer_id) FROM bought) / (CAST(c1.n AS DOUBLE) * c2.n) AS lift
+FROM both_ p JOIN c c1 ON c1.item_id = item1 JOIN c c2 ON c2.item_id = item2
+"""

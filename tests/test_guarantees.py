@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from quarry.operators.components import components, with_lowest
 from quarry.operators.regression import elastic_net_one_feature
-from quarry.plans import movies
+from quarry.plans import heroes, movies
 from quarry.storage import folder_names
 
 RATINGS = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
@@ -83,3 +83,17 @@ def test_movie_catalog_lines(spark, tables, tmp_path):
     found = [tuple(r) for r in movies.load_movie_catalog(spark, data, out).collect()]
     assert sorted(found, key=str) == sorted([(12, "Caf\u00e9 (1999)  "), (12, "Caf\u00e9 (1999)  "), (7, '"Quoted"'), (8, None)], key=str)
     assert spark.read.parquet(f"{out}/quarantine").count() == len(lines) - len(found)
+
+
+def test_connection_path(spark, tables):
+    # 1 reaches 9 over 3 or 2 in two hops, and over 4 and 5 in three; nothing leads back.
+    lines = ["1 3 2 4 3", "3 9", "2  9 2", "4 5", "5 9"]
+    names = ['2 "Two"', '2 "A two"', '9 "Nine"']
+    data = tables(hero_links=([(v,) for v in lines], "value string"), hero_names=([(v,) for v in names], "value string"))
+
+    def path(source: int, target: int, **limits) -> list[tuple]:
+        return sorted(tuple(r) for r in heroes.hero_connection_path(spark, data, source, target, **limits).collect())
+
+    assert path(1, 9) == [(0, 1, None), (1, 2, "A two"), (2, 9, "Nine")]
+    assert path(9, 1) == [] == path(1, 9, max_depth=1)
+    assert path(77, 77) == [(0, 77, None)]
