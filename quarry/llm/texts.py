@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,9 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ASCII white space that separates words: space and the control characters 9 to 13.
-WORD_BREAKS = " \t\n\x0b\f\r"
-
 
 # Texts are turned into Python objects at most this many bytes at a time (or one text, if it is longer).
 PIECE_BYTES = 4 << 20
@@ -43,8 +39,3 @@ def as_strings(texts: pa.Array) -> list[str]:
 def fold_of(key: Column, folds: int) -> Column:
     """CRC-32 of the key written as text, modulo ``folds``: a stable split by key."""
     return F.crc32(key.cast("string").cast("binary")) % folds
-
-
-def fold_of_value(key: int, folds: int) -> int:
-    """``fold_of`` for one Python value."""
-    return zlib.crc32(str(key).encode()) % folds
