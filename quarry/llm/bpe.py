@@ -32,7 +32,7 @@ ID_BITS, SLOT_BITS = 24, 40  # bits for a token id and for a position in a word
 IDS, SLOTS = (1 << ID_BITS) - 1, (1 << SLOT_BITS) - 1
 
 # Unicode white space.  Python's str.split also splits at U+001C to U+001F, which are not white space.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = regex.compile(f"[^{SPACE}]+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
