@@ -6,9 +6,9 @@ classes by its ending, and its probability within the class comes from its own
 count.  So the model that is shipped to the tasks has a fixed size, while every
 word of every text takes part with its true count.
 
-Training starts from random states fitted on ``START_ROWS`` texts of at most
-``START_CHARS`` characters, which only tell the states apart.  Then each Baum-Welch round sums expected counts over all
-training texts: a task adds up its own texts, and Spark adds up the tasks.
+Training starts from random states.  Each Baum-Welch round sums expected counts
+over all training texts: a task adds up its own texts, and Spark adds up the
+tasks.  The texts are turned into symbol numbers once, before the first round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import as_bytes, pieces
-from quarry.storage import StepTable
+from quarry.storage import StepTable, shuffles_removed
 
 HEAD_WORDS = 100_000
 HEAD_COUNT = 3  # rarer words are in the classes, so that these foretell how often new words come
 CLASSES = 1_024
 STATES = 6
-START_ROWS, START_CHARS, START_ROUNDS = 1_000, 20_000, 12
-ROUNDS = 2
+ROUNDS = 14
 SEGMENT = 256  # tokens per training sequence; longer texts are cut, which bounds memory
 PRIOR = 50.0  # weight of the overall word frequencies in each state's
 COUNTED_WORDS = 500_000  # distinct words that a counting task holds before it passes them on
@@ -74,6 +73,9 @@ class Symbols(dict):
     def __reduce__(self):
         return Symbols, (list(self),)
 
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
 
 @dataclass
 class HiddenMarkovModel:
@@ -87,6 +89,9 @@ class HiddenMarkovModel:
     head_counts: np.ndarray = field(default_factory=lambda: np.empty(0))  # (head words,)
     class_sizes: np.ndarray = field(default_factory=lambda: np.empty(0))  # (classes,) tokens + distinct words + 1
 
+    def __post_init__(self) -> None:
+        self.emits = np.asfortranarray(self.emits)  # the recursions look up one state after the other
+
     @classmethod
     def random(cls, symbols: Symbols, frequency: np.ndarray) -> HiddenMarkovModel:
         """States that prefer random words and tend to stay."""
@@ -104,29 +109,29 @@ class HiddenMarkovModel:
             emits / emits.sum(axis=0), self.head_counts, self.class_sizes,
         )
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.symbols.__getitem__, words), np.int32, len(words))
-
     def forward(self, rows: list[np.ndarray], keep: bool = False) -> tuple[np.ndarray, list]:
         """The natural logarithm of each sequence's probability, by the scaled forward recursion.
 
         All sequences advance side by side, longest first.  With ``keep``, each
-        step's symbols, scaled states and scales are returned as well.
+        step's symbols, their scaled emissions and the scaled states are returned
+        as well, with a column for each sequence.
         """
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
         order = np.argsort(-sizes, kind="stable")
         flat = np.concatenate(rows)
         at = (np.cumsum(sizes) - sizes)[order]
         active = len(rows) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
-        logs, states, steps = np.zeros(len(rows)), np.tile(self.start, (len(rows), 1)), []
+        logs, states, steps = np.zeros(len(rows)), np.tile(self.start[:, None], len(rows)), []
         for t, n in enumerate(active):
             symbols = flat[at[:n] + t]
-            states = (states[:n] if t == 0 else states[:n] @ self.moves) * self.emits[symbols]
-            scale = states.sum(axis=1)
-            states /= scale[:, None]
+            emits = self.emits.T.take(symbols, axis=1)
+            states = (states if t == 0 else self.moves.T @ states[:, :n]) * emits
+            scale = states.sum(axis=0)
+            states /= scale
             logs[:n] += np.log(scale)
             if keep:
-                steps.append((symbols, states, scale))
+                emits /= scale
+                steps.append((symbols, emits, states))
         result = np.empty(len(rows))
         result[order] = logs
         return result, steps
@@ -135,62 +140,66 @@ class HiddenMarkovModel:
         """Expected starts, transitions and emissions of some sequences (one Baum-Welch E-step)."""
         _, steps = self.forward(rows, keep=True)
         moves = np.zeros_like(self.moves)
-        numbers, shares = [], []
-        after = np.ones((0, len(self.start)))  # backward values of the sequences that go on
-        for t in range(len(steps) - 1, -1, -1):
-            symbols, states, scale = steps[t]
-            back = np.ones_like(states)
-            if len(after):
-                ahead_symbols, _, ahead_scale = steps[t + 1]
-                ahead = self.emits[ahead_symbols] * after / ahead_scale[:, None]
-                moves += states[: len(after)].T @ ahead
-                back[: len(after)] = ahead @ self.moves.T
-            after = back
-            numbers.append(symbols)
-            shares.append(states * back)
+        ahead = np.empty((len(self.start), 0))  # scaled emissions times backward values of the sequences that go on
+        for _, emits, states in reversed(steps):
+            n = ahead.shape[1]
+            moves += states[:, :n] @ ahead.T
+            back = self.moves @ ahead
+            emits[:, :n] *= back
+            states[:, :n] *= back  # now the share of each state in this step
+            ahead = emits
         moves *= self.moves
-        number, share = np.concatenate(numbers), np.concatenate(shares)
-        emits = np.stack([np.bincount(number, share[:, k], len(self.emits)) for k in range(len(self.start))], axis=1)
-        return shares[-1].sum(axis=0), moves, emits
+        symbols = np.concatenate([step[0] for step in steps])
+        shares = np.concatenate([step[2] for step in steps], axis=1)
+        emits = np.stack([np.bincount(symbols, share, len(self.emits)) for share in shares], axis=1)
+        return steps[0][2].sum(axis=1), moves, emits
 
 
-def segments(model: HiddenMarkovModel, texts: list[bytes]) -> list[np.ndarray]:
-    return [row[i : i + SEGMENT] for row in map(model.numbers, map(tokens, texts)) for i in range(0, len(row), SEGMENT)]
+def segments(symbols: Symbols, texts: list[bytes]) -> list[np.ndarray]:
+    return [row[i : i + SEGMENT] for row in map(symbols.numbers, map(tokens, texts)) for i in range(0, len(row), SEGMENT)]
 
 
-def fit_start(texts: list[bytes], model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """Tell the states apart on a few texts."""
-    rows = segments(model, texts)
-    for _ in range(START_ROUNDS if rows else 0):
-        model = model.updated(*model.expected_counts(rows))
-    return model
+def numbered(texts: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """``(symbols binary)``: the training sequences of all texts, as 32-bit symbol numbers."""
+    shipped = texts.sparkSession.sparkContext.broadcast(model.symbols)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            rows = segments(shipped.value, as_bytes(batch["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in rows], pa.binary())], ["symbols"])
+
+    return texts.select("text").mapInArrow(number, "symbols binary")
 
 
-def baum_welch(texts: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """One round over all texts: expected counts of each task, added up by Spark."""
-    spark, states = texts.sparkSession, len(model.start)
-    shipped = spark.sparkContext.broadcast(model)
+def baum_welch(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """One round over all training sequences: expected counts of each task, added up by Spark."""
+    spark, states = sequences.sparkSession, len(model.start)
+    shipped = spark.sparkContext.broadcast(replace(model, symbols=Symbols([])))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = shipped.value
         total = np.zeros((1 + states + len(now.emits), states))  # starts, transitions, emissions
         for batch in pieces(batches):
-            if rows := segments(now, as_bytes(batch["text"])):
-                total += np.vstack([part.reshape(-1, states) for part in now.expected_counts(rows)])
+            if rows := [np.frombuffer(row, np.int32) for row in batch["symbols"].to_pylist()]:
+                start, moves, emits = now.expected_counts(rows)
+                total[0] += start
+                total[1 : 1 + states] += moves
+                total[1 + states :] += emits
         seen = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen, pa.int64()), *(pa.array(total[seen, k]) for k in range(states))], ["part", *names]
         )
 
     names = [f"state_{k}" for k in range(states)]
-    sums = (
-        texts.select("text").mapInArrow(expect, f"part bigint, {', '.join(f'{n} double' for n in names)}")
-        .groupBy("part").agg(*[F.sum(n).alias(n) for n in names])
-        .toPandas()  # one row per symbol, of which there are HEAD_WORDS + CLASSES at most
-    )
+    with shuffles_removed(spark):
+        sums = (
+            sequences.mapInArrow(expect, f"part bigint, {', '.join(f'{n} double' for n in names)}")
+            .groupBy("part").agg(*[F.sum(n).alias(n) for n in names])
+            .toArrow()  # one row per symbol, of which there are HEAD_WORDS + CLASSES at most
+        )
     shipped.destroy()
     total = np.zeros((1 + states + len(model.emits), states))
-    total[sums["part"].to_numpy()] = sums[names].to_numpy()
+    total[sums["part"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], axis=1)
     return model.updated(total[0], total[1 : 1 + states], total[1 + states :])
 
 
@@ -250,13 +259,11 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Lang
     frequency = np.concatenate([head_counts, class_counts]) + 1
     model = HiddenMarkovModel.random(symbols, frequency / frequency.sum())
     model.head_counts, model.class_sizes = head_counts, class_sizes
-    # Every text has one end token, which tells how many texts there are.
-    share = 2 * START_ROWS / max(1.0, head_counts[0])
-    chosen = (F.length("text") <= START_CHARS) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    short = texts.where(chosen).limit(START_ROWS)
-    model = fit_start([r["text"].encode() for r in short.select("text").collect()], model)
+    steps = StepTable(spark, "training-sequences")
+    sequences = steps.write(numbered(texts, model))
     for _ in range(ROUNDS):
-        model = baum_welch(texts, model)
+        model = baum_welch(sequences, model)
+    steps.drop()
     return LanguageModel(model, counts, totals["tokens"], totals["words"])
 
 
@@ -283,7 +290,7 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
         class_logs = np.concatenate([np.zeros(head), np.log10(states.class_sizes)])
         for batch in pieces(batches):
             words = [tokens(t) for t in as_bytes(batch)]
-            rows = [states.numbers(w) for w in words]
+            rows = [states.symbols.numbers(w) for w in words]
             paths = states.forward(rows)[0] / np.log(10)
             found = []
             for text, row, path in zip(words, rows, paths):

@@ -71,6 +71,19 @@ def test_scores(spark):
     assert better == 10
 
 
+def test_states_are_told_apart_by_long_texts_too(spark):
+    random.seed(3)
+    short, red, one = "here are some short texts", "red green blue pink grey", "one two three four five"
+    draw = lambda words, k: random.choices(words.split(), k=k)
+    train = [" ".join(draw(short, 20)) for _ in range(100)] + [" ".join(draw(v, 6000)) for v in (red, one) for _ in range(5)]
+    fitted = language_model.fit(frame(spark, train))
+    first, second = draw(red, 50), draw(one, 50)
+    # The same words, once in two blocks and once in turns.
+    texts = [" ".join(first + second), " ".join(w for pair in zip(first, second) for w in pair)]
+    blocks, turns = [r.score for r in language_model.score(frame(spark, texts), fitted).orderBy("id").collect()]
+    assert blocks > turns + 10
+
+
 def test_empty_tables(spark):
     fitted = language_model.fit(empty(spark))
     assert language_model.score(empty(spark), fitted).count() == 0
