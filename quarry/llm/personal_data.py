@@ -3,7 +3,8 @@
 For each kind a regular expression proposes spans, a validator (Luhn, mod 97,
 number ranges) confirms or rejects each one, and words just before it raise its
 score.  Kinds whose form alone says little, such as a bare hexadecimal key,
-count only with such a word.
+count only with such a word.  One word serves a whole list: a confirmed span
+passes it on to the next one close behind.
 
 The patterns start at the edge of a run of characters and never give back what
 they have matched, so a text is scanned in linear time, however long its runs.
@@ -93,27 +94,66 @@ KINDS = [
 ]
 
 
-def running_totals(numbers: Column) -> Column:
-    """Each element of an ``array<bigint>`` plus all before it, in O(n log n): sums over 1, 2, 4, ... elements."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an ``array<bigint>`` combined with all before it, in O(n log n): over 1, 2, 4, ... elements."""
 
-    def widen(sums: Column, step: Column) -> Column:
-        wider = F.transform(sums, lambda x, i: x + F.when(i >= step, F.get(sums, i - step)).otherwise(F.lit(0)))
-        return F.when(F.size(sums) > step, wider).otherwise(sums)
+    def widen(done: Column, step: Column) -> Column:
+        wider = F.transform(done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x))
+        return F.when(F.size(done) > step, wider).otherwise(done)
 
     return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), numbers, widen)
 
 
-def score(kind: Kind, before: Column, found: Column) -> Column:
-    """0 for a span that its validator rejects, else the kind's score, raised by a context word before it."""
-    context = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(kind.context)
-    return F.when(kind.valid(found), kind.score + F.when(context, CONTEXT_SCORE).otherwise(0.0)).otherwise(0.0)
+def text_before(start: Column, blocks: Column) -> Column:
+    """The ``CONTEXT_CHARS`` characters before a place in a text that is cut into blocks of as many."""
+    block = F.floor(start / CONTEXT_CHARS).cast("int")
+    last = F.left(F.coalesce(F.get(blocks, block), F.lit("")), (start % CONTEXT_CHARS).cast("int"))
+    return F.right(F.concat(F.coalesce(F.get(blocks, block - 1), F.lit("")), last), F.lit(CONTEXT_CHARS))
 
 
 def proposed(docs: DataFrame, text: Column, kind: Kind) -> DataFrame:
-    """Add ``found`` (the pattern's matches) and ``gaps`` (the texts between them), both null without a match."""
+    """Add the pattern's matches and what is known of them, all null without a match.
+
+    ``found`` has the matches, ``gaps`` the texts between them, ``starts`` their
+    places, and ``scores`` 0 for a match that the validator rejects, else the
+    kind's score, raised by a context word.
+    """
+    far = F.lit(-CONTEXT_CHARS - 1).cast("bigint")
     docs = docs.withColumn("found", F.when(text.rlike(kind.needs), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))))
     docs = docs.withColumn("found", F.when(F.size("found") > 0, F.col("found")))
-    return docs.withColumn("gaps", F.when(F.col("found").isNotNull(), F.split(text, kind.pattern)))
+    docs = docs.withColumn("gaps", F.when(F.col("found").isNotNull(), F.split(text, kind.pattern)))
+    # A match starts after all gaps up to it and all matches before it; there is one gap more than matches.
+    steps = F.zip_with(
+        F.col("gaps"), F.concat(F.array(F.lit("")), F.col("found")),
+        lambda gap, before: (F.length(gap) + F.length(before)).cast("bigint"),
+    )
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CONTEXT_CHARS}}}"), F.lit(0))
+    docs = docs.withColumns({
+        "starts": running(steps, lambda a, b: a + b),
+        "blocks": F.when(F.col("found").isNotNull(), cut),
+        "valid": F.transform("found", lambda hit: kind.valid(hit)),
+    })
+    docs = docs.withColumns({
+        "named": F.transform("starts", lambda start: F.lower(text_before(start, F.col("blocks"))).rlike(kind.context)),
+        # Where the last confirmed span up to each match ends.
+        "ends": running(
+            F.transform("found", lambda hit, i: F.when(F.get("valid", i), F.get("starts", i) + F.length(hit)).otherwise(far)),
+            F.greatest,
+        ),
+    })
+    # The latest event decides: odd numbers stand for a context word, even ones for a span far behind the one before.
+    events = F.transform(
+        "ends",
+        lambda _, i: F.when(~F.get("valid", i), 0)
+        .when(F.get("named", i), 2 * i + 1)
+        .when(F.get("starts", i) - F.coalesce(F.get("ends", i - 1), far) > CONTEXT_CHARS, 2 * i)
+        .otherwise(0).cast("bigint"),
+    )
+    scores = F.transform(
+        running(events, F.greatest),
+        lambda event, i: F.when(F.get("valid", i), kind.score + F.when(event % 2 == 1, CONTEXT_SCORE).otherwise(0.0)).otherwise(0.0),
+    )
+    return docs.withColumn("scores", scores).drop("blocks", "valid", "named", "ends")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
@@ -126,23 +166,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for rank, kind in enumerate(kinds):
-        # A match starts after all gaps up to it and all matches before it; there is one gap more than matches.
-        steps = F.zip_with(
-            F.col("gaps"), F.concat(F.array(F.lit("")), F.col("found")),
-            lambda gap, before: (F.length(gap) + F.length(before)).cast("bigint"),
-        )
         spans = F.zip_with(
-            F.arrays_zip("starts", "gaps"), F.col("found"),
+            F.arrays_zip("starts", "scores"), F.col("found"),
             lambda place, hit: F.struct(
                 place["starts"].alias("start"), F.lit(rank).alias("rank"), (place["starts"] + F.length(hit)).alias("end"),
-                F.lit(kind.name).alias("kind"), score(kind, place["gaps"], hit).alias("score"),
+                F.lit(kind.name).alias("kind"), place["scores"].alias("score"),
             ),
         )
         rows = (
             proposed(rows, F.col("text"), kind)
-            .withColumn("starts", running_totals(steps))
             .withColumn(f"spans_{rank}", F.filter(spans, lambda s: s["end"].isNotNull() & (s["score"] >= LEAST_SCORE)))
-            .drop("found", "gaps", "starts")
+            .drop("found", "gaps", "starts", "scores")
         )
     each = [F.coalesce(F.col(f"spans_{rank}"), F.array()) for rank in range(len(kinds))]
     # A one-row generator keeps a filter on the spans from being pushed below, where it would repeat every step.
@@ -159,17 +193,17 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", kinds: list[Kind
     rows = docs.select(F.struct(*[docs[n] for n in names]).alias("row"), docs[text_col].alias("text"))
     for kind in kinds:
         masked = F.zip_with(
-            F.col("gaps"), F.col("found"),
+            F.col("gaps"), F.arrays_zip("found", "scores"),
             lambda gap, hit: F.concat(
                 gap,
                 F.when(hit.isNull(), "")
-                .when(score(kind, gap, hit) >= LEAST_SCORE, f"[{kind.name.upper()}]")
-                .otherwise(hit),
+                .when(hit["scores"] >= LEAST_SCORE, f"[{kind.name.upper()}]")
+                .otherwise(hit["found"]),
             ),
         )
         rows = (
             proposed(rows, F.col("text"), kind)
             .withColumn("text", F.coalesce(F.array_join(masked, ""), F.col("text")))
-            .drop("found", "gaps")
+            .drop("found", "gaps", "starts", "scores")
         )
     return rows.select(*[(F.col("text") if n == text_col else F.col("row")[n]).alias(n) for n in names])

@@ -62,6 +62,25 @@ def test_kinds_that_need_a_checksum_or_a_context_word(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["secret"], 3: [], 4: ["national_id"], 5: []}
 
 
+def test_one_context_word_serves_a_list(spark):
+    keys = [f"{i:x}" * 40 for i in range(1, 6)]
+    numbers = [f"{i}23-45-6789" for i in range(1, 8)]
+    far = " and so on" * 5
+    texts = [
+        "SSN 123-45-6789, 987-65-4321", f"🙂 tokens: {', '.join(keys)}", f"ssn {', '.join(numbers)}{far} {numbers[0]}",
+        f"{', '.join(numbers)}", f"{keys[0]}, token {keys[1]}", f"card no 12: 4111111111111111{far}",
+    ]
+    docs = frame(spark, texts)
+    found = {doc: [s[2] for s in items] for doc, items in spans(docs).items()}
+    assert found == {0: ["national_id"] * 2, 1: ["secret"] * 5, 2: ["national_id"] * 7, 3: [], 4: ["secret"], 5: ["card"]}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[0] == "SSN [NATIONAL_ID], [NATIONAL_ID]"
+    assert masked[1] == "🙂 tokens: " + ", ".join(["[SECRET]"] * 5)
+    assert masked[2] == "ssn " + ", ".join(["[NATIONAL_ID]"] * 7) + f"{far} {numbers[0]}"
+    score = personal_data.find_personal_data(docs).where("id = 5").first().spans[0].score
+    assert round(score, 3) == 1.0  # the number before it doesn't hide the word "card"
+
+
 def test_long_texts(spark):
     texts = ["a@b.cc " * 3000, "1" * 200_000, "a" * 200_000 + "@", "a@b" + ".c" * 50_000]
     found = spans(frame(spark, texts))
