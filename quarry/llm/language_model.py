@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.steps import shuffles_removed
 from quarry.llm.texts import as_bytes, pieces
-from quarry.storage import StepTable, shuffles_removed
+from quarry.storage import StepTable
 
 HEAD_WORDS = 100_000
 HEAD_COUNT = 3  # rarer words are in the classes, so that these foretell how often new words come

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    bpe, decontaminate, language, language_model, personal_data, quality, repeats, simhash, toxicity, url_filter,
+    alignment, bpe, byte_repeats, decontaminate, language, language_model, personal_data, quality, repeats, simhash, toxicity,
+    url_filter,
 )
 from quarry.llm.texts import fold_of
 from quarry.sources.tables import read_table
@@ -146,3 +147,18 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the words in passages of 35 words or more that the corpus repeats."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=35)
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes in strings of 400 bytes or more that the corpus repeats."""
+    left = byte_repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=400)
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, byte_bpe: str | None = None, piece_bpe: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, with the digest of the aligned groups."""
+    aligner = alignment.load_aligner(
+        spark, byte_bpe or tokenizer_file("byte_bpe_50k.json"), piece_bpe or tokenizer_file("piece_bpe_32k.model")
+    )
+    found = alignment.align_corpus(read_table(spark, data_dir, "documents"), aligner, summary=sha256)
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
