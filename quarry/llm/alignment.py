@@ -15,97 +15,147 @@ there, and each distinct piece is aligned once per worker and looked up later.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from quarry.llm.bpe import byte_symbols
 from quarry.llm.skew import join_spread
 from quarry.llm.texts import as_strings, pieces
 from quarry.storage import StepTable
 
+# How byte-level BPE vocabularies split texts before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Before a single space or line feed between two words.
 CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)")
-CACHED_PIECES = 300_000  # about 100 MB
-LONGEST_CACHED = 100
+UNEVEN = re.compile(r"^\s|\s\s|\s$")
+CACHED_PIECES, CACHED_CHARS = 100_000, 4 << 20  # about 35 MB
+ALIGNED_BYTES = 1 << 20  # texts aligned at once; their tokens take about 30 times as much
 COMMON_PAIRS = 200_000  # pairs whose counts are broadcast, the most frequent ones
 
 
+def totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive groups of ``values``; groups may be empty."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum([0, *sizes])])
+
+
 class Aligner(dict):
-    """A byte-level BPE vocabulary (``a``) and a piece vocabulary with byte fallback (``b``).
+    """A byte-level BPE vocabulary (``a``), with ids in the order of its merges, and a piece vocabulary (``b``).
 
-    As a dictionary it holds ``(a_count, groups, pairs)`` for each piece of
-    text, or None where the bytes of the tokens aren't those of the text.
+    As a dictionary it numbers the pieces of text met so far; the lists beside it
+    hold what is known of each.
     """
 
     def __init__(self, a_config: str, b_model: bytes):
         self.files = a_config, b_model
-        self.a = Tokenizer.from_str(a_config)
-        self.a.encode_special_tokens = True  # spelled out in a text, they are text
-        self.b = SentencePieceProcessor(model_proto=b_model)
+        config = json.loads(a_config)
+        special = {token["content"] for token in config["added_tokens"]}  # spelled out in a text, they are text
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        tokens = sorted((i, token) for token, i in self.a.get_vocab(with_added_tokens=False).items())
-        self.a_bytes = {i: bytes(byte_of[c] for c in token) for i, token in tokens}
+        a_bytes = {bytes(byte_of[c] for c in token): i for token, i in config["model"]["vocab"].items() if token not in special}
+        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=a_bytes, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=b_model)
         self.b_size = self.b.get_piece_size()
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b_size)))
         ]
+        self.a_size = max(a_bytes.values()) + 1
+        self.a_length = np.zeros(self.a_size, np.int64)
+        self.a_length[list(a_bytes.values())] = list(map(len, a_bytes))
+        self.b_length = np.array(list(map(len, self.b_bytes)))
+        # Each id in decimal with what follows it: within a group, and at the end of its side of the group.
+        self.written = [b"%d%c" % (i, end) for i in range(self.a_size) for end in b",|"]
+        self.written += [b"%d%c" % (i, end) for i in range(self.b_size) for end in b",;"]
+        self.written_length = np.array(list(map(len, self.written)))
+        self.forget()
 
     def __reduce__(self) -> tuple:
         return Aligner, self.files
 
-    def __missing__(self, piece: str) -> tuple[int, bytes, bytes] | None:
-        found = self.aligned(piece)
-        if len(piece) <= LONGEST_CACHED:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = found
-        return found
-
-    def aligned(self, piece: str) -> tuple[int, bytes, bytes] | None:
-        a_ids = self.a.encode(piece, add_special_tokens=False).ids
+    def forget(self) -> None:
+        self.clear()
+        self.new, self.chars = [], 0
+        self.groups, self.links = [], []
+        self.counts = np.empty((0, 4), np.int64)  # tokens of a, tokens of b, groups, links
+        self.changed = np.empty(0, bool)  # the tokens' bytes aren't those of the text
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        self.chars += len(piece)
+        self[piece] = number = len(self)
+        return number
+
+    def learn(self) -> None:
+        """Align the pieces that were numbered since the last call.
+
+        A piece starts with a space that is left out, or with a line feed, or
+        holds other white space and is written in full.
+        """
+        whole = [piece if piece[0].isspace() else " " + piece for piece in self.new]
         # The piece model puts a space of its own in front.
-        b_ids = self.b.encode(piece[1:]) if piece[0] == " " else self.b.encode(piece)[1:]
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == piece.encode():
-            return None
-        groups, pairs = [], []
-        i = j = first_i = first_j = 0
-        a_end, b_end = len(a_tokens[0]), len(b_tokens[0])
-        while True:
-            pairs.append(a_ids[i] * self.b_size + b_ids[j])
-            if a_end == b_end:
-                i, j = i + 1, j + 1
-                groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
-                if i == len(a_ids):
-                    return len(a_ids), ";".join(groups).encode(), np.array(pairs, np.int64).tobytes()
-                first_i, first_j = i, j
-                a_end, b_end = a_end + len(a_tokens[i]), b_end + len(b_tokens[j])
-            elif a_end < b_end:
-                i += 1
-                a_end += len(a_tokens[i])
-            else:
-                j += 1
-                b_end += len(b_tokens[j])
-
-    def text(self, text: str) -> tuple[int, int, int, int, bytes, np.ndarray, np.ndarray]:
-        """``n_a, n_b, n_groups, n_links, groups, pairs, times`` of a whole text, with a space before it."""
-        found = [self[piece] for piece in CUTS.split(" " + text)] if text else [None]
-        if None in found:
-            return 0, 0, 0, 0, b"", np.empty(0, np.int64), np.empty(0, np.int64)
-        a_counts, groups, pairs = zip(*found)
-        joined, links = b";".join(groups), np.frombuffer(b"".join(pairs), np.int64)
-        n_a, n_groups = sum(a_counts), joined.count(b";") + 1
-        # Each link ends where a token ends: in either tokenizer, or in both at the end of a group.
-        return n_a, len(links) + n_groups - n_a, n_groups, len(links), joined, *np.unique(links, return_counts=True)
+        b_ids = self.b.encode([piece[piece[0] == " " :] for piece in whole], num_threads=1)
+        b_ids = [ids if piece[0] == " " else ids[1:] for piece, ids in zip(whole, b_ids)]
+        same = [b"".join([self.b_bytes[i] for i in ids]) == piece.encode() for piece, ids in zip(whole, b_ids)]
+        a_ids = [self.a.encode_ordinary(piece) if kept else [] for piece, kept in zip(whole, same)]
+        b_ids = [ids if kept else [] for ids, kept in zip(b_ids, same)]
+        self.new = []
+        self.changed = np.concatenate([self.changed, ~np.array(same, bool)])
+        self.align(*[(np.array(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int64)) for ids in (a_ids, b_ids)])
+
+    def align(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> None:
+        """Add what the token ids of new pieces give; ``a`` and ``b`` are the tokens in each piece and all their ids."""
+        (a_sizes, a_ids), (b_sizes, b_ids) = a, b
+        a_ends, b_ends = np.cumsum(self.a_length[a_ids]), np.cumsum(self.b_length[b_ids])
+        ends = np.union1d(a_ends, b_ends)
+        links = a_ids[np.searchsorted(a_ends, ends)] * self.b_size + b_ids[np.searchsorted(b_ends, ends)]
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        # In writing, the tokens of b in a group follow those of a.
+        order = np.empty(len(a_ids) + len(b_ids), np.int64)
+        order[np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)] = 2 * a_ids + a_last
+        order[np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")] = 2 * (self.a_size + b_ids) + b_last
+        groups = totals(a_last, a_sizes)
+        sizes = a_sizes + b_sizes
+        self.counts = np.concatenate([self.counts, np.stack([a_sizes, b_sizes, groups, sizes - groups], 1)])
+        written, data = b"".join(map(self.written.__getitem__, order.tolist())), links.tobytes()
+        cuts = np.cumsum([0, *totals(self.written_length[order], sizes)]).tolist()
+        self.groups += [written[i : max(i, j - 1)] for i, j in zip(cuts, cuts[1:])]
+        cuts = np.cumsum([0, *links.itemsize * (sizes - groups)]).tolist()
+        self.links += [data[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def numbers(self, text: str) -> list[int]:
+        if not text:
+            return []
+        if UNEVEN.search(text):
+            found = (piece if piece[0] != " " or piece[1].isspace() else piece[1:] for piece in CUTS.split(" " + text))
+        else:
+            found = text.replace("\n", " \n").split(" ")
+        return list(map(self.__getitem__, found))
+
+    def texts(self, texts: list[str]) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Of each whole text: its counts, groups in writing and number of different links; then all those links and how often each occurs."""
+        if len(self) > CACHED_PIECES or self.chars > CACHED_CHARS:
+            self.forget()
+        found = list(map(self.numbers, texts))
+        self.learn()
+        found = [[] if self.changed[numbers].any() else numbers for numbers in found]
+        sizes = np.array(list(map(len, found)))
+        flat = list(chain.from_iterable(found))
+        counts = np.stack([totals(column, sizes) for column in self.counts[flat].T], 1)
+        groups = [b";".join(map(self.groups.__getitem__, numbers)) for numbers in found]
+        links = np.frombuffer(b"".join(map(self.links.__getitem__, flat)), np.int64)
+        pairs = self.a_size * self.b_size
+        keys, times = np.unique(np.repeat(np.arange(len(texts)), counts[:, 3]) * pairs + links, return_counts=True)
+        return counts, groups, np.bincount(keys // pairs, minlength=len(texts)), keys % pairs, times
 
 
 def load_aligner(spark: SparkSession, byte_bpe: str, piece_bpe: str) -> Broadcast:
@@ -114,10 +164,6 @@ def load_aligner(spark: SparkSession, byte_bpe: str, piece_bpe: str) -> Broadcas
         return spark.sparkContext.broadcast(Aligner(a.read(), b.read()))
 
 
-def as_lists(rows: tuple[np.ndarray, ...]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows)))
-
-
 def align(text: Column, aligner: Broadcast) -> Column:
     """The aligned tokens of each whole text, written after a space.
 
@@ -131,10 +177,11 @@ def align(text: Column, aligner: Broadcast) -> Column:
     names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in pieces(batches):
-            *numbers, groups, pairs, times = zip(*map(aligner.value.text, as_strings(batch)))
-            columns = [pa.array(n, pa.int64()) for n in numbers]
-            columns += [pa.array(groups, pa.binary()).cast(pa.string()), as_lists(pairs), as_lists(times)]
+        for batch in pieces(batches, ALIGNED_BYTES):
+            counts, groups, sizes, pairs, times = aligner.value.texts(as_strings(batch))
+            ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
+            columns = [*map(pa.array, counts.T), pa.array(groups, pa.binary()).cast(pa.string())]
+            columns += [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (pairs, times)]
             yield pa.StructArray.from_arrays(columns, names)
 
     return F.arrow_udf(

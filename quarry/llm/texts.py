@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 4 << 20
 
 
-def pieces(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Cut Arrow batches that hold texts into runs of about ``PIECE_BYTES``, which bounds a worker's memory."""
+def pieces(batches: Iterator[pa.Array | pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Cut Arrow batches that hold texts into runs of about ``size`` bytes, which bounds a worker's memory."""
     for batch in batches:
-        step = max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
+        step = max(1, len(batch) * size // max(1, batch.nbytes))
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
 

@@ -92,11 +92,12 @@ def test_repeated_rows_null_ids_and_other_columns(spark, aligner):
 
 def test_very_long_texts(aligner):
     """A long text of words, and one without any white space."""
-    words = " ".join(random.Random(1).choices(["token", "vocabulary", "aligned", "über"], k=100_000))
-    for text in (words, "x1" * 50_000):
-        n_a, n_b, n_groups, n_links, groups, pairs, times = aligner.value.text(text)
-        assert n_a == len(aligner.value.a.encode(" " + text).ids) and n_b == len(aligner.value.b.encode(text))
-        assert n_links == times.sum() == n_a + n_b - n_groups
+    a, b = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), aligner.value.b
+    texts = [" ".join(random.Random(1).choices(["token", "vocabulary", "aligned", "über"], k=100_000)), "x1" * 50_000, "y" * 50_000]
+    counts = aligner.value.texts(texts)[0]
+    for text, (n_a, n_b, n_groups, n_links) in zip(texts, counts):
+        assert n_a == len(a.encode(" " + text).ids) and n_b == len(b.encode(text))
+        assert n_links == n_a + n_b - n_groups
 
 
 def test_empty_table(spark, aligner):
