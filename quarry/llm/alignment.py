@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quarry.llm.bpe import byte_symbols
-from quarry.llm.skew import join_spread
 from quarry.llm.texts import as_strings, pieces
+from quarry.operators.skew import join_spread
 from quarry.storage import StepTable
 
 # How byte-level BPE vocabularies split texts before merging.

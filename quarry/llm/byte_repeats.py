@@ -29,9 +29,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.skew import join_spread
 from quarry.llm.steps import shuffles_removed
 from quarry.llm.texts import as_bytes, pieces
+from quarry.operators.skew import join_spread
 from quarry.storage import StepTable
 
 ANCHOR = 64
