@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import clustering, graph, pagerank
 from quarry.operators.lookup import names_for
 from quarry.operators.ranking import argmax_row, rows_at_minimum
 from quarry.sources.tables import read_table
@@ -142,6 +142,18 @@ def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(heroes, edges)
 
 
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked heroes, triangles and clustering coefficient of every hero, links taken both ways."""
+    starters = load_hero_adjacency(spark, data_dir).select("hero_id")
+    return clustering.clustering(starters, hero_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
+
+
+def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every hero over the links as listed, within 0.00001 of the exact rank, relative to it."""
+    starters = load_hero_adjacency(spark, data_dir).select("hero_id")
+    return pagerank.pagerank(starters, hero_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
+
+
 LOAD_HERO_ADJACENCY_SQL = _TOKENS_CTE + "SELECT hero_id, neighbors FROM adjacency"
 HERO_ADJACENCY_MERGED_SQL = (
     _TOKENS_CTE + "SELECT hero_id, list_sort(flatten(list(neighbors))) AS neighbors FROM adjacency GROUP BY hero_id"
@@ -206,3 +218,16 @@ label(hero_id, component_id) AS (
 SELECT hero_id, min(component_id) AS component_id FROM label GROUP BY hero_id
 """
 )
+HERO_CLUSTERING_SQL = (
+    _TOKENS_CTE
+    + """, links AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+heroes AS (SELECT hero_id FROM adjacency WHERE hero_id IS NOT NULL
+           UNION SELECT dst FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL),
+sizes AS (SELECT a AS hero_id, count(*) AS neighbors FROM links GROUP BY a),
+closed AS (SELECT x.a AS hero_id, count(*) AS triangles
+           FROM links x JOIN links y ON y.a = x.a AND y.b > x.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT hero_id, coalesce(neighbors, 0) AS neighbors, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbors > 1 THEN coalesce(triangles, 0) / (neighbors * (neighbors - 1) / 2) END AS clustering
+FROM heroes LEFT JOIN sizes USING (hero_id) LEFT JOIN closed USING (hero_id)
+"""
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
@@ -137,3 +138,50 @@ def test_als_takes_any_64_bit_id(spark, tables):
     assert recommend.als_user_recommendations(spark, data, user_id=3, n=4, rank=4).count() == 0
     ids = {(r.kind, r.id) for r in recommend.als_factors(spark, data, rank=4).collect()}
     assert ids == {("user", big + u) for u in range(30)} | {("movie", -big * m) for m in range(1, 9)}
+
+
+def test_model_selection(spark, sf001):
+    """Counts and baseline as SQL gives them; the chosen setting has the lowest error and beats the mean rating."""
+    from quarry.plans.recommend import HELD_OUT_BASELINE_SQL
+
+    from .conftest import duck
+
+    settings = [(4, 0.05), (4, 0.2), (8, 0.2)]
+    rows = recommend.rating_model_selection(spark, sf001, settings, max_iter=5).collect()
+    assert [(r.rank, r.reg_param) for r in rows] == settings
+    n_train, n_test, baseline = duck(sf001).execute(HELD_OUT_BASELINE_SQL).fetchone()
+    assert all((r.n_train, r.n_test, round(r.baseline_rmse, 9)) == (n_train, n_test, round(baseline, 9)) for r in rows)
+    (chosen,) = [r for r in rows if r.chosen]
+    assert chosen.rmse == min(r.rmse for r in rows) < baseline
+
+
+def test_ties_between_settings():
+    settings = [rec.Setting(10, 0.1, 0.9), rec.Setting(5, 0.2, 0.9), rec.Setting(5, 0.1, 0.9), rec.Setting(1, 0.1, None)]
+    assert rec.best_setting(settings) == settings[2]
+
+
+def test_pruned_pairs_are_those_with_enough_support(spark):
+    """Invented ratings with many repeated rows, so that a few raters can give a pair much support."""
+    import random
+
+    from quarry.operators.similarity import pair_similarity
+
+    rnd = random.Random(6)
+    rows = [(rnd.randrange(25), int(rnd.paretovariate(0.5)) % 40, rnd.randint(1, 5)) for _ in range(900)]
+    rows += [(1, 7, 3)] * 12 + [(1, 39, 4)] * 5
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
+    every = {tuple(r) for r in pair_similarity(ratings).collect()}
+    for least in (5, 40):
+        assert {tuple(r) for r in pair_similarity(ratings, support_above=least).collect()} == {r for r in every if r[3] > least}
+
+
+@pytest.mark.parametrize("scale, least", [("sf0.01", 0.9), ("sf0.1", 0.95)])
+def test_approximate_partners(spark, scale, least):
+    """Nearly all partners are found, with their exact scores."""
+    from .conftest import data_root
+
+    folder = f"{data_root()}/{scale}"
+    exact = {(r.movie_id, r.partner_id): (round(r.score, 9), r.support) for r in similarity.similar_movies_all(spark, folder, k=10**6).collect()}
+    found = {(r.movie_id, r.partner_id): (round(r.score, 9), r.support) for r in similarity.similar_movies_approx(spark, folder, k=10**6).collect()}
+    assert found.items() <= exact.items()
+    assert len(found) >= least * len(exact) > 0

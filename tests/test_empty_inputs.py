@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import heroes, members, movies, regression, similarity, spend, weather, words
+from quarry.plans import heroes, members, movies, recommend, regression, similarity, spend, weather, words
 from quarry.streaming import jobs
 
 SCHEMAS = {
@@ -33,9 +33,10 @@ EMPTY_RESULT = [
     words.word_count_raw, words.word_count_unicode, words.word_count_ascii, words.top_words, words.top_words_approx,
     heroes.load_hero_names, heroes.load_hero_adjacency, heroes.hero_adjacency_merged, heroes.hero_edges,
     heroes.hero_degrees, heroes.hero_degrees_empty_tokens, heroes.hero_degree_histogram, heroes.most_popular_hero,
-    heroes.most_obscure_heroes, heroes.hero_components,
+    heroes.most_obscure_heroes, heroes.hero_components, heroes.hero_clustering, heroes.hero_pagerank,
     similarity.co_rating_pairs, similarity.movie_pair_similarity, similarity.strong_movie_pairs,
-    similarity.similar_movies, similarity.similar_movies_all,
+    similarity.similar_movies, similarity.similar_movies_all, similarity.similar_movies_approx,
+    recommend.rating_model_selection,
     regression.points_split, regression.linear_regression_predictions,
     jobs.customer_spend_stream, jobs.rating_histogram_stream, jobs.word_count_stream, jobs.hero_degrees_stream,
 ]
