@@ -5,6 +5,9 @@ one piece more than that budget, so at least one piece of every leaked copy is
 untouched.  One Aho-Corasick pass over a document finds all exact piece hits;
 around each hit Myers' bit-parallel algorithm measures the true edit distance.
 
+Short items can't take edits without looking like other text.  They are a single
+piece and count where they stand word for word, between word boundaries.
+
 Benchmark items are a stated query set: they are collected in blocks of at most
 ``BLOCK_CHARS`` characters, and each block is matched against all documents.
 """
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import as_strings, pieces
 
 BLOCK_CHARS = 1_000_000
+SHORT_CHARS = 40  # items below this length are matched word for word
 MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 
 
@@ -37,7 +41,7 @@ class Item:
 
     def __init__(self, item_id: int, text: str, error_rate: float):
         self.item_id, self.text, self.size = item_id, text, len(text)
-        self.budget = int(self.size * error_rate)
+        self.budget = int(self.size * error_rate) if self.size >= SHORT_CHARS else 0
         self.masks: dict[str, int] = defaultdict(int)
         for i, c in enumerate(text):
             self.masks[c] |= 1 << i
@@ -47,6 +51,14 @@ class Item:
         cuts = [self.size * i // (self.budget + 1) for i in range(self.budget + 2)]
         return ((a, self.text[a:b]) for a, b in zip(cuts, cuts[1:]))
 
+    def stands_at(self, text: str, start: int) -> bool:
+        """Whether the item is in ``text`` from ``start`` on; a short one must not begin or end inside a word."""
+        end = start + self.size
+        if not text.startswith(self.text, max(start, 0)):
+            return False
+        inside = text[start - 1 : start + 1].isalnum() and start > 0 or text[end - 1 : end + 1].isalnum() and end < len(text)
+        return self.size >= SHORT_CHARS or not inside
+
     def distance(self, text: str) -> int:
         """Fewest edits that turn the item into some part of ``text`` (Myers, 1999)."""
         everything = (1 << self.size) - 1
@@ -94,9 +106,11 @@ class Matcher:
         for item, hits in starts.items():
             best, done = item.size, -1
             for start in sorted(hits):
-                if text.startswith(item.text, max(start, 0)):
+                if item.stands_at(text, start):
                     best = 0
                     break
+                if item.size < SHORT_CHARS:
+                    continue
                 # Start positions less than a budget apart share one window.
                 low, high = max(0, start - item.budget), start + item.size + 2 * item.budget
                 if start > done:
@@ -133,13 +147,15 @@ def item_blocks(benchmark: DataFrame, min_chars: int, id_col: str, text_col: str
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 12,
     id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """``(id, item_id, distance)`` for every document row and benchmark item found in it.
 
-    Case and runs of white space don't count.  Items shorter than ``min_chars``
-    can't be told from chance and are ignored, as are null ids and texts;
+    Case and runs of white space don't count.  Items of 40 characters or more may
+    be edited, shorter ones must stand word for word.  Items below ``min_chars``,
+    such as a yes or a name, are ordinary words of clean texts and are ignored,
+    as are null ids and texts;
     documents without a leak give no row, and an empty table on either side
     gives an empty result.
     """
@@ -154,7 +170,7 @@ def find_leaks(
 
 
 def without_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 40,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, min_chars: int = 12,
     text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, by the rules of ``find_leaks``."""

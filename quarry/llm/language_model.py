@@ -32,7 +32,7 @@ HEAD_COUNT = 3  # rarer words are in the classes, so that these foretell how oft
 CLASSES = 1_024
 STATES = 6
 ROUNDS = 14
-SEGMENT = 256  # tokens per training sequence; longer texts are cut, which bounds memory
+KEPT_TOKENS = 1 << 20  # tokens whose states a training task holds at once, about 60 MB
 PRIOR = 50.0  # weight of the overall word frequencies in each state's
 COUNTED_WORDS = 500_000  # distinct words that a counting task holds before it passes them on
 END = b""  # the token that ends a text; no word is empty
@@ -110,72 +110,98 @@ class HiddenMarkovModel:
             emits / emits.sum(axis=0), self.head_counts, self.class_sizes,
         )
 
-    def forward(self, rows: list[np.ndarray], keep: bool = False) -> tuple[np.ndarray, list]:
-        """The natural logarithm of each sequence's probability, by the scaled forward recursion.
+    def advance(
+        self, texts: SideBySide, span: range, states: np.ndarray, logs: np.ndarray | None = None, steps: list | None = None
+    ) -> np.ndarray:
+        """The scaled forward recursion over some steps, from the states before them; returns the states after them.
 
-        All sequences advance side by side, longest first.  With ``keep``, each
-        step's symbols, their scaled emissions and the scaled states are returned
-        as well, with a column for each sequence.
+        ``logs`` gains the natural logarithm of each text's probability, and
+        ``steps`` each step's symbols, their scaled emissions and the scaled states.
         """
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        order = np.argsort(-sizes, kind="stable")
-        flat = np.concatenate(rows)
-        at = (np.cumsum(sizes) - sizes)[order]
-        active = len(rows) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
-        logs, states, steps = np.zeros(len(rows)), np.tile(self.start[:, None], len(rows)), []
-        for t, n in enumerate(active):
-            symbols = flat[at[:n] + t]
+        for t in span:
+            n = texts.active[t]
+            symbols = texts.symbols[texts.at[:n] + t]
             emits = self.emits.T.take(symbols, axis=1)
             states = (states if t == 0 else self.moves.T @ states[:, :n]) * emits
             scale = states.sum(axis=0)
             states /= scale
-            logs[:n] += np.log(scale)
-            if keep:
+            if logs is not None:
+                logs[:n] += np.log(scale)
+            if steps is not None:
                 emits /= scale
                 steps.append((symbols, emits, states))
+        return states
+
+    def forward(self, rows: list[np.ndarray]) -> np.ndarray:
+        """The natural logarithm of each sequence's probability."""
+        texts, logs = SideBySide(rows), np.zeros(len(rows))
+        self.advance(texts, range(len(texts.active)), np.tile(self.start[:, None], len(rows)), logs)
         result = np.empty(len(rows))
-        result[order] = logs
-        return result, steps
+        result[texts.order] = logs
+        return result
 
     def expected_counts(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, transitions and emissions of some sequences (one Baum-Welch E-step)."""
-        _, steps = self.forward(rows, keep=True)
-        moves = np.zeros_like(self.moves)
-        ahead = np.empty((len(self.start), 0))  # scaled emissions times backward values of the sequences that go on
-        for _, emits, states in reversed(steps):
-            n = ahead.shape[1]
-            moves += states[:, :n] @ ahead.T
-            back = self.moves @ ahead
-            emits[:, :n] *= back
-            states[:, :n] *= back  # now the share of each state in this step
-            ahead = emits
-        moves *= self.moves
-        symbols = np.concatenate([step[0] for step in steps])
-        shares = np.concatenate([step[2] for step in steps], axis=1)
-        emits = np.stack([np.bincount(symbols, share, len(self.emits)) for share in shares], axis=1)
-        return steps[0][2].sum(axis=1), moves, emits
+        """Expected starts, transitions and emissions of some sequences (one Baum-Welch E-step).
 
-
-def segments(symbols: Symbols, texts: list[bytes]) -> list[np.ndarray]:
-    return [row[i : i + SEGMENT] for row in map(symbols.numbers, map(tokens, texts)) for i in range(0, len(row), SEGMENT)]
+        Only the states between blocks of about ``KEPT_TOKENS`` tokens are kept
+        on the way forward; each block is computed again on the way back.
+        """
+        texts = SideBySide(rows)
+        block = np.cumsum(texts.active) // KEPT_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        before = [np.tile(self.start[:, None], len(rows))]
+        for a, b in zip(cuts, cuts[1:-1]):
+            before.append(self.advance(texts, range(a, b), before[-1]))
+        moves, emissions = np.zeros(self.moves.shape), np.zeros(self.emits.shape, order="F")
+        ahead = np.empty((len(self.start), 0))  # scaled emissions times backward values of the sequences that go on
+        for a, b in reversed(list(zip(cuts, cuts[1:]))):
+            steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+            self.advance(texts, range(a, b), before.pop(), steps=steps)
+            for _, emits, states in reversed(steps):
+                n = ahead.shape[1]
+                moves += states[:, :n] @ ahead.T
+                back = self.moves @ ahead
+                emits[:, :n] *= back
+                states[:, :n] *= back  # now the share of each state in this step
+                ahead = emits
+            symbols = np.concatenate([step[0] for step in steps])
+            for k, share in enumerate(np.concatenate([step[2] for step in steps], axis=1)):
+                emissions[:, k] += np.bincount(symbols, share, len(self.emits))
+        return steps[0][2].sum(axis=1), moves * self.moves, emissions
+
+
+class SideBySide:
+    """Sequences that advance together, longest first."""
+
+    def __init__(self, rows: list[np.ndarray]):
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        self.order = np.argsort(-sizes, kind="stable")
+        self.symbols = np.concatenate(rows)
+        self.at = (np.cumsum(sizes) - sizes)[self.order]  # where each sequence begins in symbols
+        # At each step, how many sequences are that long.
+        self.active = len(rows) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
 
 
 def numbered(texts: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    """``(symbols binary)``: the training sequences of all texts, as 32-bit symbol numbers."""
+    """``(symbols binary)``: all texts as 32-bit symbol numbers; texts of about the same length stand together."""
     shipped = texts.sparkSession.sparkContext.broadcast(model.symbols)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            rows = segments(shipped.value, as_bytes(batch["text"]))
+            rows = [shipped.value.numbers(tokens(text)) for text in as_bytes(batch["text"])]
             yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in rows], pa.binary())], ["symbols"])
 
-    return texts.select("text").mapInArrow(number, "symbols binary")
+    return texts.select("text").mapInArrow(number, "symbols binary").sortWithinPartitions(F.length("symbols"))
 
 
 def baum_welch(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """One round over all training sequences: expected counts of each task, added up by Spark."""
+    """One round over all training sequences: expected counts of each task, added up by Spark.
+
+    Each step works in single precision, which is twice as fast; sums are in double precision.
+    """
     spark, states = sequences.sparkSession, len(model.start)
-    shipped = spark.sparkContext.broadcast(replace(model, symbols=Symbols([])))
+    single = {name: getattr(model, name).astype(np.float32) for name in ("start", "moves", "emits")}
+    shipped = spark.sparkContext.broadcast(replace(model, symbols=Symbols([]), **single))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = shipped.value
@@ -292,7 +318,7 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
         for batch in pieces(batches):
             words = [tokens(t) for t in as_bytes(batch)]
             rows = [states.symbols.numbers(w) for w in words]
-            paths = states.forward(rows)[0] / np.log(10)
+            paths = states.forward(rows) / np.log(10)
             found = []
             for text, row, path in zip(words, rows, paths):
                 others = [text[i] for i in np.flatnonzero(row >= head)]

@@ -19,6 +19,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Characters of an account number by the country that issues it (IBAN registry).
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18,
+    "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31,
+    "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29,
+    "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 LEAST_SCORE = 0.5
@@ -66,30 +77,49 @@ def is_iban(text: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), append) == 1
 
 
+def iban_pattern() -> str:
+    """Account numbers, in groups or not, each as long as its country prescribes: the next word is no part of them."""
+    by_length: dict[int, list[str]] = {}
+    for country, length in IBAN_LENGTHS.items():
+        by_length.setdefault(length, []).append(country)
+    forms = [f"(?:{'|'.join(countries)})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in by_length.items()]
+    return f"(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 def always(text: Column) -> Column:
     return F.lit(True)
 
 
-# In the order in which spans with the same start are listed.
+# In the order in which spans with the same start are listed.  Context words count as whole words only.
 KINDS = [
     Kind(
         "email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        always, 0.9, "mail|contact|write to",
+        always, 0.9, "e?-?mails?|contact|write to",
+    ),
+    Kind("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_ip, 0.6, "address(?:es)?|hosts?|servers?"),
+    Kind("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", is_card, 0.7, "cards?|visa|credit|debit"),
+    Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 0.6, "(?:tele)?phones?|calls?|mobile|tel"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", iban_pattern(), is_iban, 0.8, "ibans?|accounts?|bank"),
+    Kind(
+        "national_id", "[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+        always, 0.3, "ssns?|social security|national ids?|passports?",
     ),
-    Kind("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_ip, 0.6, "address|host|server"),
-    Kind("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", is_card, 0.7, "card|visa|credit|debit"),
-    Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", is_phone, 0.6, "phone|call|mobile|tel"),
     Kind(
-        "iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-        is_iban, 0.8, "iban|account|bank",
+        "secret", "[0-9a-f]{32}|[0-9A-F]{32}", r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
+        always, 0.3, "tokens?|secrets?|passwords?|api.?keys?",
     ),
+    # Keys that the services which issue them mark with a prefix.
     Kind(
-        "national_id", "[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        always, 0.3, "ssn|social security|national id|passport",
+        "access_key", "A[KS]IA|gh[oprsu]_|AIza|xox[abprs]-|[rs]k_live_",
+        r"(?<![A-Za-z0-9_])(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36,}|AIza[A-Za-z0-9_-]{35}|xox[abprs]-[A-Za-z0-9-]{10,}"
+        r"|[rs]k_live_[A-Za-z0-9]{16,})(?![A-Za-z0-9])",
+        always, 0.9, "tokens?|secrets?|keys?",
     ),
+    # What follows "password:", if it has a digit; a plain word there is rather part of a sentence.
     Kind(
-        "secret", "[0-9a-f]{32}", r"(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])",
-        always, 0.3, "token|secret|password|api.?key",
+        "password", "(?i)passw|pwd",
+        r"""(?i)(?<=(?:password|passwort|passwd|pwd)["']{0,1}\s{0,3}[:=]\s{0,3}["']{0,1})(?=[^\s"'\[]{0,99}[0-9])[^\s"'\[]{6,100}""",
+        always, 0.8, "login|user",
     ),
 ]
 
@@ -134,7 +164,7 @@ def proposed(docs: DataFrame, text: Column, kind: Kind) -> DataFrame:
         "valid": F.transform("found", lambda hit: kind.valid(hit)),
     })
     docs = docs.withColumns({
-        "named": F.transform("starts", lambda start: F.lower(text_before(start, F.col("blocks"))).rlike(kind.context)),
+        "named": F.transform("starts", lambda start: F.lower(text_before(start, F.col("blocks"))).rlike(f"(?<![a-z])(?:{kind.context})(?![a-z])")),
         # Where the last confirmed span up to each match ends.
         "ends": running(
             F.transform("found", lambda hit, i: F.when(F.get("valid", i), F.get("starts", i) + F.length(hit)).otherwise(far)),

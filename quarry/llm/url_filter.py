@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import join_spread
+
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -79,6 +81,19 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
     return rules.join(redundant, ["tokens", "verdict"], "left_anti").withColumn("token", F.element_at("tokens", -1))
 
 
+def two_sided(labelled: DataFrame) -> DataFrame:
+    """The labelled URLs of top domains that have examples of more than one verdict.
+
+    Where the given rules only block, or only allow, every combination of tokens
+    seems to imply that verdict, and the examples say nothing of other URLs.
+    """
+    top = F.element_at(F.filter("tokens", lambda token: token.startswith("top=")), 1)
+    labelled = labelled.withColumn("top", F.when(F.exists("tokens", lambda token: token.startswith("top=")), top))
+    counts = labelled.groupBy("top").agg(F.count("*").alias("n"), F.min("verdict").alias("least"), F.max("verdict").alias("most"))
+    mixed = counts.where(F.col("least") != F.col("most")).select("top", "n")
+    return join_spread(labelled, mixed, ["top"], "n", labelled.count()).select("tokens", "verdict")
+
+
 def judge_urls(
     pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
     support: float = 0.0005, confidence: float = 0.95, default: str = "allow",
@@ -87,8 +102,9 @@ def judge_urls(
 
     ``rules`` maps ``host/path`` to a verdict; it holds for the host and its
     subdomains, and the longest rule that fits decides.  Other URLs get the
-    verdict of the most confident mined rule, or ``default``.  Null and
-    malformed URLs have an empty host and path.
+    verdict of the most confident mined rule, or ``default``.  Rules are mined
+    only from top domains with examples of both verdicts.  Null and malformed
+    URLs have an empty host and path.
     """
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     host, path = split_url(F.col("url"))
@@ -97,7 +113,8 @@ def judge_urls(
     given = F.try_element_at(F.create_map(*[F.lit(x) for rule in rules.items() for x in rule]), F.col("rule"))
     urls = urls.withColumn("given", given).withColumn("tokens", F.array_sort(url_tokens(F.col("host"), F.col("path"))))
 
-    mined = mine_rules(urls.where(F.col("given").isNotNull()).select("tokens", F.col("given").alias("verdict")), support, confidence)
+    labelled = urls.where(F.col("given").isNotNull()).select("tokens", F.col("given").alias("verdict"))
+    mined = mine_rules(two_sided(labelled), support, confidence)
     # Many URLs share their tokens, so each combination is judged once.
     combinations = urls.where(F.col("given").isNull()).select("tokens").distinct()
     judged = (

@@ -33,7 +33,7 @@ def path_probabilities(model, row):
 def test_forward_recursion_sums_over_all_paths(model):
     rows = [np.array(r, np.int32) for r in ([0], [1, 2, 1, 0], [2, 0], [1, 5, 7, 2, 0])]
     expected = [math.log(sum(p for _, p in path_probabilities(model, row))) for row in rows]
-    assert model.forward(rows)[0] == pytest.approx(expected)
+    assert model.forward(rows) == pytest.approx(expected)
 
 
 def test_expected_counts(model):
@@ -52,6 +52,32 @@ def test_expected_counts(model):
         assert found == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("kept", [1 << 20, 100])
+def test_expected_counts_of_long_texts(model, monkeypatch, kept):
+    """No transition is lost, whether the states are held at once or computed again in blocks."""
+    monkeypatch.setattr(language_model, "KEPT_TOKENS", kept)
+    rows = [np.random.default_rng(size).integers(0, 9, size).astype(np.int32) for size in (1000, 7, 333)]
+    start, moves, emits = (np.zeros_like(x) for x in (model.start, model.moves, model.emits))
+    for row in rows:
+        forward = [model.start * model.emits[row[0]]]
+        for symbol in row[1:]:
+            forward.append(forward[-1] / forward[-1].sum() @ model.moves * model.emits[symbol])
+        backward = np.ones(len(model.start))
+        for t in range(len(row) - 1, -1, -1):
+            share = forward[t] * backward
+            emits[row[t]] += share / share.sum()
+            if t:
+                arriving = model.emits[row[t]] * backward
+                joint = forward[t - 1][:, None] * model.moves * arriving
+                moves += joint / joint.sum()
+                backward = model.moves @ arriving
+                backward /= backward.sum()
+            else:
+                start += share / share.sum()
+    for found, expected in zip(model.expected_counts(rows), (start, moves, emits)):
+        assert found == pytest.approx(expected)
+
+
 def test_scores(spark):
     random.seed(2)
     vocabularies = ["red green blue pink grey", "one two three four five"]

@@ -62,6 +62,32 @@ def test_kinds_that_need_a_checksum_or_a_context_word(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["secret"], 3: [], 4: ["national_id"], 5: []}
 
 
+def test_account_numbers_in_running_text(spark):
+    texts = [
+        "IBAN DE89370400440532013000 BIC COBADEFFXXX", "DE89 3704 0044 0532 0130 00 I will pay", "NO93 8601 1117 947 12 NOK",
+        "DE89 3704 0044 0532 0130 0", "DE8937040044053201300077", "ZZ89370400440532013000",
+    ]
+    found = {doc: [(s[2], texts[doc][s[0] : s[1]]) for s in items if s[2] == "iban"] for doc, items in spans(frame(spark, texts)).items()}
+    assert found == {
+        0: [("iban", "DE89370400440532013000")], 1: [("iban", "DE89 3704 0044 0532 0130 00")], 2: [("iban", "NO93 8601 1117 947")],
+        3: [], 4: [], 5: [],
+    }
+
+
+def test_keys_and_passwords(spark):
+    """Also in capitals and with known prefixes; a word that only contains a context word doesn't count."""
+    key = "EDE43F42C939B6405768150E0411590525CF889E"
+    texts = [
+        f"api_key={key}", f"tokenizer at commit {key.lower()}", "AKIA" + "Q7" * 8, f"ghp_{'a1' * 18} is mine",
+        "password: hunter2!", "Password: required for all", 'pwd = "s3cret-words" and more', "AKIA is short",
+    ]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame(spark, texts)).collect()}
+    assert masked == {
+        0: "api_key=[SECRET]", 1: texts[1], 2: "[ACCESS_KEY]", 3: "[ACCESS_KEY] is mine",
+        4: "password: [PASSWORD]", 5: texts[5], 6: 'pwd = "[PASSWORD]" and more', 7: texts[7],
+    }
+
+
 def test_one_context_word_serves_a_list(spark):
     keys = [f"{i:x}" * 40 for i in range(1, 6)]
     numbers = [f"{i}23-45-6789" for i in range(1, 8)]

@@ -35,6 +35,16 @@ def test_mined_rules_carry_verdicts_to_other_domains(spark):
     assert [found[80 + i][2:] for i in range(3)] == [(None, "block"), (None, "allow"), (None, "allow")]
 
 
+def test_one_sided_examples_judge_no_other_url(spark):
+    """All labelled URLs of .net are blocked ones, which says nothing of its other folders."""
+    rules = {"com/": "allow", "shop.com/en/": "block", "net/es/": "block"}
+    labelled = [f"http://www.{site}.net/es/{i}" for site in ("shop", "news") for i in range(20)]
+    labelled += [f"http://www.{site}.com/en/{i}" for site in ("shop", "news") for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate([*labelled, "http://www.news.net/en/1", "http://www.news.net/de/1"])), SCHEMA)
+    found = {r.id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [found[i] for i in (0, 20, 40, 60, 80, 81)] == ["block", "block", "block", "allow", "allow", "allow"]
+
+
 def test_rules_that_a_shorter_one_covers_are_pruned(spark):
     tokens = [["folder=en", "site=pills", "top=com"]] * 20 + [["folder=fr", "site=news", "top=com"]] * 20
     labelled = spark.createDataFrame([(t, "block" if "site=pills" in t else "allow") for t in tokens], "tokens array<string>, verdict string")
