@@ -17,7 +17,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3  # words in a window that counts as repeated when it occurs twice
 
-# Frequent function words of English, French, German, Spanish, Italian, Portuguese and Dutch.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese and Dutch, then of Swedish, Danish and
+# Norwegian, Polish, Czech, Romanian, Hungarian, Finnish, Turkish, Indonesian and Vietnamese.
 STOP_WORDS = (
     "a and are as at be by for from have in is it not of on or that the this to was with "
     "au avec dans de des du elle en est et il la le les ne pas pour que qui sur un une "
@@ -25,8 +26,20 @@ STOP_WORDS = (
     "como con del el es los las no para por se su una y "
     "che di e i non per sono "
     "com do da o os um uma "
-    "een het niet van zijn"
+    "een het niet van zijn "
+    "att det en för och på som är "
+    "at er og til "
+    "do jest na nie się to w z "
+    "je se v že "
+    "cu la și în "
+    "az egy hogy és "
+    "ei että ja on "
+    "bir bu için ve "
+    "dan di itu yang "
+    "có của là và"
 ).split()
+# Words of other scripts have no list; they count as common, so that the rule judges texts in Latin letters only.
+OTHER_LETTERS = r"[\p{L}&&[^\p{IsLatin}]]++"
 
 
 @dataclass(frozen=True)
@@ -44,7 +57,7 @@ RULES = [
     Rule("n_repeat_words", "n_words", most=0.5),
     Rule("word_chars", "n_words", least=2, most=15),
     Rule("n_symbols", "n_words", most=0.3),
-    Rule("n_stop_words", "n_words", least=0.02),
+    Rule("n_common_words", "n_words", least=0.02),
     Rule("n_capital_words", "n_words", most=0.5),
     Rule("n_dup_lines", "n_lines", most=0.5),
 ]
@@ -64,6 +77,7 @@ def measures(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") ->
         F.filter(F.split("text", SPACE), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
+        F.regexp_count("text", F.lit(OTHER_LETTERS)).alias("n_other"),
     )
     # Windows are compared by their 64-bit hashes.
     rows = rows.withColumn("n_words", F.size("words")).withColumn(
@@ -99,7 +113,7 @@ def measures(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") ->
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda total, n: total + n), F.lit(0)),
         "n_lines": F.size("lines"),
-        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
+        "n_common_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))) + F.col("n_other"),
         "n_capital_words": F.size(F.filter("words", lambda w: w.rlike("^[^a-z]*[A-Z][^a-z]*[A-Z][^a-z]*$"))),
     }
     # A one-row generator: without it, a filter on the counts would be pushed below every step above and repeat them all.

@@ -135,19 +135,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     )
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    labelled = StepTable(spark, "labelled").write(texts.join(F.broadcast(chosen), "id"))
+    fitted_texts, fitted_rows = StepTable(spark, "labelled"), StepTable(spark, "features")
+    labelled = fitted_texts.write(texts.join(F.broadcast(chosen), "id"))
     lexicon = learn_lexicon(labelled)
-    rows = StepTable(spark, "features").write(
+    rows = fitted_rows.write(
         labelled.select("label", (F.pmod(F.xxhash64("id"), F.lit(5)) == 0).alias("held"), features(F.col("text"), lexicon).alias("f"))
         .coalesce(4)
     )
+    fitted_texts.drop()
     seen = {(r["label"], r["held"]): r["count"] for r in rows.groupBy("label", "held").count().collect()}
     total = sum(seen.values())
     share = sum(n for (label, _), n in seen.items() if label == 1) / total if total else 0.0
     if len(seen) < 4:  # too few rows to fit and to calibrate
+        fitted_rows.drop()
         return ToxicityModel(lexicon, None, None, share)
     vectors = rows.select("label", "held", array_to_vector("f").alias("features"))
     trees = GBTClassifier(maxIter=20, maxDepth=3, seed=7).fit(vectors.where(~F.col("held")))
     held = tree_output(trees.transform(vectors.where("held")))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(held)
+    fitted_rows.drop()
     return ToxicityModel(lexicon, trees, calibration, share)
