@@ -7,12 +7,14 @@ summed as a decimal, so totals do not depend on row order or partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import MONEY, to_money
 from quarry.operators.pairs import pairs_within_groups
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import top_k, with_running_total
 from quarry.sources.tables import read_table
 from quarry.storage import run_folder, write_table
 
@@ -149,3 +151,32 @@ SELECT item1, item2, p.n AS customers_both, p.n / c1.n AS confidence_1_to_2, p.n
        CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT customer_id) FROM bought) / (CAST(c1.n AS DOUBLE) * c2.n) AS lift
 FROM both_ p JOIN c c1 ON c1.item_id = item1 JOIN c c2 ON c2.item_id = item2
 """
+
+
+def customer_abc_analysis(spark: SparkSession, data_dir: str, share_a: float = 0.80, share_b: float = 0.95) -> DataFrame:
+    """Which customers bring the first 80% of the revenue (A), the next 15% (B) and the rest (C), largest first.
+
+    A class takes the fewest customers that reach its limit.  Customers without
+    a positive total are left out.
+    """
+    ranked = with_running_total(totals(purchases(spark, data_dir)).where(F.col("total") > 0), spend_order(), "total")
+    revenue = totals(purchases(spark, data_dir)).where(F.col("total") > 0).agg(F.sum("total")).first()[0] or Decimal(1)
+
+    def below(share: float) -> F.Column:
+        return F.col("before") < F.lit(revenue * Decimal(str(share)))
+
+    return ranked.select(
+        "rank", "customer_id", "total",
+        ((F.col("before") + F.col("total")).cast("double") / float(revenue)).alias("cumulative_share"),
+        F.when(below(share_a), "A").when(below(share_b), "B").otherwise("C").alias("abc_class"),
+    ).orderBy("rank")
+
+
+CUSTOMER_ABC_ANALYSIS_SQL = _TOTALS_CTE + """, ranked AS (
+  SELECT row_number() OVER (ORDER BY total DESC, customer_id) AS rank, customer_id, total,
+         sum(total) OVER (ORDER BY total DESC, customer_id ROWS UNBOUNDED PRECEDING) AS so_far, sum(total) OVER () AS revenue
+  FROM totals WHERE total > 0)
+SELECT rank, customer_id, total, CAST(so_far AS DOUBLE) / CAST(revenue AS DOUBLE) AS cumulative_share,
+       CASE WHEN so_far - total < 0.80 * revenue THEN 'A' WHEN so_far - total < 0.95 * revenue THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked ORDER BY rank
+"""

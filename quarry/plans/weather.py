@@ -8,10 +8,10 @@ so extremes are taken on the raw value and converted once per station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import fahrenheit_2dp
+from quarry.functions.numeric import fahrenheit_2dp, tenths_celsius_to_fahrenheit
 from quarry.sources.tables import read_table
 from quarry.storage import run_folder, write_table
 
@@ -185,3 +185,42 @@ SELECT station_id, CAST(month AS INTEGER) AS month, avg(CAST(low AS DOUBLE)) * 0
 FROM days GROUP BY station_id, month
 """
 )
+
+
+def frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of consecutive days below 0 degrees Celsius at a station, with its lowest temperature in Fahrenheit.
+
+    A day counts with its lowest usable TMIN; a day without one ends a spell, and
+    so does a date that isn't in the calendar.  A station has one row a day by
+    then, so even the busiest one is small.
+    """
+    usable = observations(spark, data_dir).where(observation_problem().isNull() & (F.col("measure_type") == "TMIN"))
+    day = F.try_to_date(F.col("obs_date").cast("string"), "yyyyMMdd")
+    frost = (
+        usable.groupBy("station_id", day.alias("day")).agg(F.min("temperature").alias("low"))
+        .where(F.col("day").isNotNull() & (F.col("low") < 0))
+    )
+    # Consecutive days have the same distance to their place in the order.
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (
+        frost.withColumn("spell", F.date_sub("day", place))
+        .groupBy("station_id", "spell")
+        .agg(
+            F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"),
+            tenths_celsius_to_fahrenheit(F.min("low")).alias("lowest_f"),
+        )
+        .drop("spell")
+    )
+
+
+FROST_SPELLS_SQL = (
+    "WITH days AS (SELECT station_id, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS day, min(temperature) AS low FROM ("
+    + LOAD_WEATHER_OBS_SQL
+    + """) WHERE measure_type = 'TMIN' GROUP BY station_id, day),
+frost AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS spell
+          FROM days WHERE day IS NOT NULL AND low < 0)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days,
+       CAST(min(low) AS DOUBLE) * 0.1 * 1.8 + 32 AS lowest_f
+FROM frost GROUP BY station_id, spell
+"""
+)

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import UNICODE_WORD_SEPARATORS, split_regex_drop_empty
 from quarry.operators.ranking import top_k
 from quarry.operators.sketches import frequent_items
 from quarry.operators.text import word_occurrences
 from quarry.sources.tables import read_table
+from quarry.storage import StepTable
 
 
 def book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +82,41 @@ TOP_WORDS_SQL = _UNICODE_WORDS + (
     " SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c"
     " ORDER BY n DESC, word LIMIT 10"
 )
+
+
+def book_phrases(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """Pairs of neighbouring words that occur ``min_n`` times or more, with their ``strength``, strongest first.
+
+    ``strength`` tells how many times more often the two stand together than if
+    all words of the book's pairs were shuffled.  No pair spans two lines.
+    """
+    line = F.transform(split_regex_drop_empty(F.col("value"), UNICODE_WORD_SEPARATORS), F.lower)
+    words_of = book(spark, data_dir).select(line.alias("words")).where(F.size("words") > 1)
+    following = F.arrays_zip(
+        F.slice("words", 1, F.size("words") - 1).alias("word1"), F.slice("words", 2, F.size("words") - 1).alias("word2")
+    )
+    pairs = StepTable(spark, "word-pairs").write(
+        words_of.select(F.inline(following)).groupBy("word1", "word2").agg(F.count("*").alias("n"))
+    )
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    firsts, seconds = (pairs.groupBy(side).agg(F.sum("n").alias(f"n{side[-1]}")) for side in ("word1", "word2"))
+    strength = F.col("n") * F.lit(float(total)) / (F.col("n1").cast("double") * F.col("n2"))
+    return (
+        pairs.where(F.col("n") >= min_n).join(firsts, "word1").join(seconds, "word2")
+        .select("word1", "word2", "n", strength.alias("strength"))
+        .orderBy(F.desc("strength"), "word1", "word2")
+    )
+
+
+BOOK_PHRASES_SQL = r"""
+WITH lines AS (
+  SELECT list_transform(list_filter(regexp_split_to_array(value, '[^\p{L}\p{N}_]+'), lambda t: t <> ''), lambda t: lower(t)) AS words
+  FROM book_lines),
+places AS (SELECT words, unnest(range(1, len(words))) AS i FROM lines WHERE len(words) > 1),
+pairs AS (SELECT words[i] AS word1, words[i + 1] AS word2, count(*) AS n FROM places GROUP BY 1, 2),
+firsts AS (SELECT word1, sum(n) AS n1 FROM pairs GROUP BY word1),
+seconds AS (SELECT word2, sum(n) AS n2 FROM pairs GROUP BY word2)
+SELECT word1, word2, n,
+       CAST(n AS DOUBLE) * (SELECT CAST(sum(n) AS DOUBLE) FROM pairs) / (CAST(n1 AS DOUBLE) * CAST(n2 AS DOUBLE)) AS strength
+FROM pairs JOIN firsts USING (word1) JOIN seconds USING (word2) WHERE n >= 5
+"""

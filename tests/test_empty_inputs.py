@@ -25,7 +25,7 @@ EMPTY_RESULT = [
     members.members_age_plus_ten, members.teen_members_sql, members.friends_by_age_truncated,
     members.friends_by_age_mean,
     spend.load_purchases, spend.customer_spend, spend.customer_spend_whole, spend.spend_report_lines,
-    spend.top_spenders,
+    spend.top_spenders, spend.customer_abc_analysis, weather.frost_spells, words.book_phrases,
     movies.load_ratings, movies.ratings_latest, movies.movie_titles, movies.rating_histogram,
     movies.movie_popularity_named, movies.most_rated_movies, movies.distinct_raters_per_movie_approx,
     weather.load_weather_obs, weather.station_min_temperature, weather.station_max_temperature,
