@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering, graph, pagerank
-from quarry.operators.lookup import names_for
+from quarry.operators.lookup import names_for, one_name_per_id
 from quarry.operators.ranking import argmax_row, rows_at_minimum
+from quarry.operators.suggestions import suggested_links
 from quarry.sources.tables import read_table
 from quarry.sources.text import parse_quoted_names
 
@@ -154,6 +155,13 @@ def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank.pagerank(starters, hero_edges(spark, data_dir)).withColumnRenamed("vertex", "hero_id")
 
 
+def hero_link_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every hero, the ``k`` heroes not yet linked to it who share the most linked heroes with it, with names."""
+    found = suggested_links(hero_edges(spark, data_dir), k).withColumnsRenamed({"vertex": "hero_id", "suggested": "suggested_id"})
+    names = one_name_per_id(load_hero_names(spark, data_dir), "hero_id", "name").toDF("suggested_id", "suggested_name")
+    return found.join(names, "suggested_id", "left").select("hero_id", "rank", "suggested_id", "suggested_name", "shared")
+
+
 LOAD_HERO_ADJACENCY_SQL = _TOKENS_CTE + "SELECT hero_id, neighbors FROM adjacency"
 HERO_ADJACENCY_MERGED_SQL = (
     _TOKENS_CTE + "SELECT hero_id, list_sort(flatten(list(neighbors))) AS neighbors FROM adjacency GROUP BY hero_id"
@@ -231,3 +239,18 @@ SELECT hero_id, coalesce(neighbors, 0) AS neighbors, coalesce(triangles, 0) AS t
 FROM heroes LEFT JOIN sizes USING (hero_id) LEFT JOIN closed USING (hero_id)
 """
 )
+HERO_LINK_SUGGESTIONS_SQL = (
+    _TOKENS_CTE
+    + ", names AS (" + LOAD_HERO_NAMES_SQL + ")"
+    + """, links AS (
+  SELECT DISTINCT unnest([src, dst]) AS a, unnest([dst, src]) AS b FROM edges WHERE src <> dst),
+shared AS (
+  SELECT x.b AS hero_id, y.b AS suggested_id, count(*) AS shared
+  FROM links x JOIN links y ON x.a = y.a AND x.b <> y.b GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY hero_id ORDER BY shared DESC, suggested_id) AS INTEGER) AS rank
+  FROM shared ANTI JOIN links ON hero_id = a AND suggested_id = b)
+SELECT hero_id, rank, suggested_id, (SELECT min(name) FROM names n WHERE n.hero_id = r.suggested_id) AS suggested_name, shared
+FROM ranked r WHERE rank <= 10
+"""
+)

@@ -139,6 +139,7 @@ def distinct_raters_per_movie_approx(spark: SparkSession, data_dir: str) -> Data
 # ---------------------------------------------------------------------------
 
 KEY = ["user_id", "movie_id"]
+COMPACT_EVERY = 16
 
 
 def latest_per_key(df: DataFrame) -> DataFrame:
@@ -152,35 +153,72 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     return best.select(*KEY, F.col("best.rating").alias("rating"), F.col("best.rated_at").alias("rated_at"))
 
 
+def _numbered(spark: SparkSession, table_dir: str, kind: str) -> list[int]:
+    names = folder_names(spark, table_dir)
+    return sorted(int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}="))
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     """The version numbers of a table, written completely or not."""
-    names = folder_names(spark, table_dir)
-    return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+    return _numbered(spark, table_dir, "version")
+
+
+def _stored_parts(spark: SparkSession, table_dir: str) -> tuple[list[str], list[int]]:
+    """The folders that make up a current-rating table, and the versions not completely written."""
+    parts, last, left_out = [], -1, []
+    for number in reversed(_numbered(spark, table_dir, "compacted")):
+        folder = f"{table_dir}/compacted={number}"
+        if is_committed(spark, f"{folder}/rows"):
+            parts, last = [f"{folder}/rows"], number
+            left_out = [row["version"] for row in spark.read.parquet(f"{folder}/left_out").collect()]
+            break
+    unfinished = []
+    for version in _versions(spark, table_dir):
+        folder = f"{table_dir}/version={version}"
+        if version <= last and version not in left_out:
+            continue
+        if is_committed(spark, folder):
+            parts.append(folder)
+        else:
+            unfinished.append(version)
+    return parts, unfinished
+
+
+def _read_parts(spark: SparkSession, parts: list[str]) -> DataFrame:
+    rows = spark.read.parquet(*parts).select(*RATING_COLUMNS)
+    return rows if len(parts) == 1 else latest_per_key(rows)
 
 
 def current_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest completely written version of a current-rating table, or None if it has none."""
-    for version in reversed(_versions(spark, table_dir)):
-        if is_committed(spark, f"{table_dir}/version={version}"):
-            return spark.read.parquet(f"{table_dir}/version={version}").select(*RATING_COLUMNS)
-    return None
+    """The current-rating table as far as it is completely written, or None if nothing is."""
+    parts, _ = _stored_parts(spark, table_dir)
+    return _read_parts(spark, parts) if parts else None
 
 
-def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the current-rating table at ``table_dir``.
+def merge_latest(spark: SparkSession, table_dir: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Upsert ``batch`` into the current-rating table at ``table_dir`` and return the table.
 
     New keys are inserted and older ratings replaced; a late row older than
-    the stored one never wins.  Each merge writes a new version folder
-    (``version=<n>``) and leaves the earlier ones intact.  A version that a
-    crashed merge left half-written is never read, and a merge fails rather
-    than write to a version that another one has begun.  Returns the new version.
+    the stored one never wins.  A merge writes its own batch only, as a new
+    version folder (``version=<n>``), and readers combine the versions.  Every
+    ``compact_every``-th merge also writes what all versions come to
+    (``compacted=<n>``), so a reader opens about that many folders at most.
+
+    A version that a crashed merge left half-written is never read, and a merge
+    fails rather than write to a version that another one has begun.  Versions
+    still being written during a compaction are noted with it and read later.
+    Nothing is removed, so running readers keep their files.
     """
-    incoming = valid_ratings(batch.select(*RATING_COLUMNS))
-    stored = current_latest(spark, table_dir)
-    combined = incoming if stored is None else stored.unionByName(incoming)
-    target = f"{table_dir}/version={max(_versions(spark, table_dir), default=-1) + 1}"
-    latest_per_key(combined).select(*RATING_COLUMNS).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select(*RATING_COLUMNS)
+    version = max(_versions(spark, table_dir), default=-1) + 1
+    incoming = latest_per_key(valid_ratings(batch.select(*RATING_COLUMNS)))
+    incoming.write.mode("errorifexists").parquet(f"{table_dir}/version={version}")
+    if (version + 1) % compact_every == 0:
+        parts, unfinished = _stored_parts(spark, table_dir)
+        target = f"{table_dir}/compacted={version}"
+        left_out = spark.createDataFrame([(v,) for v in unfinished], "version bigint")
+        left_out.coalesce(1).write.parquet(f"{target}/left_out")
+        _read_parts(spark, parts).write.parquet(f"{target}/rows")
+    return current_latest(spark, table_dir)
 
 
 def ratings_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -195,6 +233,12 @@ FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id, movie_id
 """
 
 
+def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(movie_id, genre)`` for every genre that a movie belongs to, once each."""
+    genres = read_table(spark, data_dir, "movies").select("movie_id", F.explode("genres").alias("genre"))
+    return genres.where(F.col("genre").isNotNull()).distinct()
+
+
 def best_movies_by_genre(spark: SparkSession, data_dir: str, support_above: int = 50, k: int = 10) -> DataFrame:
     """The ``k`` movies of every genre with the best mean current rating, ranked from 1.
 
@@ -203,10 +247,7 @@ def best_movies_by_genre(spark: SparkSession, data_dir: str, support_above: int
     """
     current = latest_per_key(valid_ratings(ratings(spark, data_dir)))
     rated = current.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("n"))
-    genres = (
-        read_table(spark, data_dir, "movies").select("movie_id", F.explode("genres").alias("genre"))
-        .where(F.col("genre").isNotNull()).distinct()
-    )
+    genres = movie_genres(spark, data_dir)
     order = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.desc("n"), "movie_id")
     best = (
         rated.where(F.col("n") > support_above).join(genres, "movie_id")

@@ -59,7 +59,7 @@ class StreamFolders:
 
 
 def _run(spark, aggregated: DataFrame, folders: StreamFolders, keys, schema: StructType, finish=None) -> DataFrame:
-    run_until_caught_up(aggregated, folders.result_dir, folders.checkpoint_dir, finish)
+    run_until_caught_up(aggregated, folders.result_dir, folders.checkpoint_dir, keys, finish)
     return read_current(spark, folders.result_dir, keys, schema)
 
 

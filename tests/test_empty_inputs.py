@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import heroes, members, movies, recommend, regression, similarity, spend, weather, words
+from quarry.plans import heroes, members, movies, recommend, regression, similarity, spend, viewers, weather, words
 from quarry.streaming import jobs
 
 SCHEMAS = {
@@ -36,7 +36,7 @@ EMPTY_RESULT = [
     heroes.most_obscure_heroes, heroes.hero_components, heroes.hero_clustering, heroes.hero_pagerank,
     similarity.co_rating_pairs, similarity.movie_pair_similarity, similarity.strong_movie_pairs,
     similarity.similar_movies, similarity.similar_movies_all, similarity.similar_movies_approx,
-    recommend.rating_model_selection,
+    recommend.rating_model_selection, heroes.hero_link_suggestions, viewers.rating_history_features, viewers.viewer_segments,
     regression.points_split, regression.linear_regression_predictions,
     jobs.customer_spend_stream, jobs.rating_histogram_stream, jobs.word_count_stream, jobs.hero_degrees_stream,
 ]

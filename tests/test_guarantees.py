@@ -37,6 +37,28 @@ def test_version_is_never_overwritten(spark, tmp_path, monkeypatch):
         movies.merge_latest(spark, table, batch)
 
 
+def test_merges_write_only_their_batch(spark, tmp_path):
+    """A compaction takes in all finished versions, and one that finishes later is still read."""
+    table = str(tmp_path / "latest")
+    movies.merge_latest(spark, table, spark.createDataFrame([(u, 1, 3, 10) for u in range(500)], RATINGS))
+    # Version 1 is still being written while the next merges run.
+    late = f"{table}/version=1"
+    spark.createDataFrame([(1, 1, 5, 99), (900, 1, 5, 1)], RATINGS).write.parquet(late)
+    os.rename(f"{late}/_SUCCESS", f"{late}/_later")
+    for n in range(2, 7):
+        merged = movies.merge_latest(spark, table, spark.createDataFrame([(2, 1, 4, 10 + n)], RATINGS), compact_every=4)
+        assert spark.read.parquet(f"{table}/version={n}").count() == 1
+        assert {r.user_id: r.rated_at for r in merged.collect()} == {u: 10 for u in range(500)} | {2: 10 + n}
+    assert "compacted=3" in folder_names(spark, table)
+    os.rename(f"{late}/_later", f"{late}/_SUCCESS")
+    after = {r.user_id: r.rated_at for r in movies.current_latest(spark, table).collect()}
+    assert after == {u: 10 for u in range(500)} | {1: 99, 2: 16, 900: 1}
+    # A compaction that stopped before it was committed changes nothing.
+    spark.createDataFrame([], RATINGS).write.parquet(f"{table}/compacted=6/rows")
+    os.remove(f"{table}/compacted=6/rows/_SUCCESS")
+    assert movies.current_latest(spark, table).count() == 501
+
+
 def test_rows_of_a_hub_stay_spread(spark):
     hub = spark.createDataFrame([(0, i) for i in range(1, 3001)] + [(7000, 7001)], "a bigint, b bigint").repartition(6)
     found = with_lowest(hub, 3001, hot_rows=1000)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import heroes, movies, spend, weather, words
-from quarry.streaming import jobs
+from quarry.streaming import jobs, results
 
 
 def split_into_files(spark, src: str, dest: str, parts: int, order_by: str | None = None) -> None:
@@ -113,3 +113,22 @@ def test_replayed_batch_counts_once(spark, tmp_path):
         if entry.name.strip(".").split(".")[0] == "0":
             entry.unlink()
     assert as_set(jobs.ratings_per_day_stream(spark, data, str(run))) == before
+
+
+def test_result_is_compacted_while_the_stream_runs(spark, tmp_path, monkeypatch):
+    """Readers open the last compaction and what came after it, and a crash on the way changes nothing."""
+    monkeypatch.setattr(results, "COMPACT_EVERY", 3)
+    landing, run = str(tmp_path / "in"), tmp_path / "run"
+    lines = spark.createDataFrame([(f"w{i % 7} w{i % 3} all",) for i in range(40)], "value string")
+    lines.repartition(8).write.parquet(landing)
+    assert as_set(jobs.word_totals(spark, folders(str(run), landing, 1))) == as_set(words.word_counts(lines, "unicode"))
+    compacted = run / "result" / "_compacted"
+    last = max(int(p.name) for p in compacted.iterdir())
+    assert last >= 3 and results.last_compacted(spark, str(run / "result")) == last
+    opened = jobs.word_totals(spark, folders(str(run), landing, 1)).inputFiles()
+    assert not [f for f in opened if "batch_id=0/" in f] and [f for f in opened if f"_compacted/{last}/" in f]
+    # As after a crash during a compaction: it isn't complete, so the one before it counts.
+    (compacted / str(last) / "_SUCCESS").unlink()
+    more = spark.createDataFrame([("all new",)], "value string")
+    more.write.mode("append").parquet(landing)
+    assert as_set(jobs.word_totals(spark, folders(str(run), landing, 1))) == as_set(words.word_counts(lines.union(more), "unicode"))
