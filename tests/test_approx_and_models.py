@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +186,18 @@ def test_approximate_partners(spark, scale, least):
     found = {(r.movie_id, r.partner_id): (round(r.score, 9), r.support) for r in similarity.similar_movies_approx(spark, folder, k=10**6).collect()}
     assert found.items() <= exact.items()
     assert len(found) >= least * len(exact) > 0
+
+
+def test_candidates_are_looked_up_before_the_shuffle(spark, monkeypatch):
+    """Invented ratings; the scores are those of all pairs, however many lookups the candidates take."""
+    from quarry.operators import similarity as sim
+
+    rows = [(u, m, 1 + (u * m) % 5) for u in range(40) for m in range(12) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
+    every = {(r.movie1, r.movie2): tuple(r) for r in sim.pair_similarity(ratings).collect()}
+    wanted = sorted(every)[::3]
+    candidates = spark.createDataFrame(wanted, "movie1 bigint, movie2 bigint")
+    plan = sim.score_candidates(ratings, candidates)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(movie1.*BroadcastHashJoin [^\n]*\[movie1#\d+L?, movie2#\d+L?\], LeftSemi", plan, re.S)
+    monkeypatch.setattr(sim, "LOOKUP_PAIRS", 5)
+    assert sorted(map(tuple, sim.score_candidates(ratings, candidates).collect())) == [every[pair] for pair in wanted]
