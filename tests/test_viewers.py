@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from quarry.operators import suggestions
 from quarry.operators.history import with_earlier
 from quarry.operators.segments import with_segment
 from quarry.operators.suggestions import suggested_links
@@ -70,3 +72,20 @@ def test_suggestions_with_a_hub(spark):
         best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:4]
         expected |= {(a, rank, b, n) for rank, (b, n) in enumerate(best, 1)}
     assert {tuple(r) for r in suggested_links(spark.createDataFrame(edges, "src int, dst int"), 4).collect()} == expected
+
+
+def test_neighbours_of_a_hub_are_counted_without_forming_their_pairs():
+    """30,000 vertices around one hub are 450 million pairs; a task counts for its own vertices only."""
+    around = list(range(1, 30_001))
+    vertices = pa.table({"vertex": [5, 0], "ends": [[0], around]})
+    others = pa.table({"vertex": [0, *around], "ends": [around, *[[0]] * len(around)]})
+    found = suggestions.most_shared(vertices, others, 3).to_pylist()
+    assert [tuple(row.values()) for row in found] == [(5, 1, 1), (5, 2, 1), (5, 3, 1)]
+
+
+def test_suggestions_do_not_depend_on_the_blocks(spark, monkeypatch):
+    rnd = random.Random(9)
+    edges = spark.createDataFrame([(rnd.randrange(60), rnd.randrange(60)) for _ in range(250)], "src int, dst int")
+    whole = {tuple(r) for r in suggested_links(edges, 5).collect()}
+    monkeypatch.setattr(suggestions, "BLOCK_LINKS", 90)
+    assert whole and {tuple(r) for r in suggested_links(edges, 5).collect()} == whole
