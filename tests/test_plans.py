@@ -3,6 +3,8 @@ products, no row-at-a-time Python, and top-k never sorts everything."""
 
 from __future__ import annotations
 
+import re
+
 from quarry.plans import movies, similarity, spend, weather, words
 
 
@@ -45,3 +47,10 @@ def test_word_counts_stay_in_the_jvm(spark, sf001):
 def test_partial_aggregation_before_shuffle(spark, sf001):
     plan = plan_of(movies.rating_histogram(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_similar_movies_keeps_no_group_per_user_and_movie(spark, sf001):
+    """Nearly every user and movie is a group of its own, so a task would hold all of its rows."""
+    plan = plan_of(similarity.similar_movies(spark, sf001))
+    assert "keys=[movie_id#" in plan and "keys=[user_id#" in plan
+    assert not re.search(r"keys=\[user_id#\w+, movie_id#", plan)
