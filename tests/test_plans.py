@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from quarry.operators import similarity as operator
 from quarry.plans import movies, similarity, spend, weather, words
 
 
@@ -54,3 +55,9 @@ def test_similar_movies_keeps_no_group_per_user_and_movie(spark, sf001):
     plan = plan_of(similarity.similar_movies(spark, sf001))
     assert "keys=[movie_id#" in plan and "keys=[user_id#" in plan
     assert not re.search(r"keys=\[user_id#\w+, movie_id#", plan)
+
+
+def test_pairs_of_movies_are_added_up_in_tasks_of_bounded_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(operator, "TASK_PAIRS", 10_000)
+    n_pairs = similarity.co_rating_pairs(spark, sf001).count()
+    assert similarity.movie_pair_similarity(spark, sf001).rdd.getNumPartitions() >= n_pairs / 10_000
