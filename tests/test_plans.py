@@ -61,3 +61,7 @@ def test_pairs_of_movies_are_added_up_in_tasks_of_bounded_size(spark, sf001, mon
     monkeypatch.setattr(operator, "TASK_PAIRS", 10_000)
     n_pairs = similarity.co_rating_pairs(spark, sf001).count()
     assert similarity.movie_pair_similarity(spark, sf001).rdd.getNumPartitions() >= n_pairs / 10_000
+
+
+def test_strong_pairs_are_not_shuffled_one_by_one(spark, sf001):
+    assert not re.search(r"hashpartitioning\(\w+#\w+, \w+#\w+, \d+\)", plan_of(similarity.strong_movie_pairs(spark, sf001)))
