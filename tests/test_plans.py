@@ -65,3 +65,8 @@ def test_pairs_of_movies_are_added_up_in_tasks_of_bounded_size(spark, sf001, mon
 
 def test_strong_pairs_are_not_shuffled_one_by_one(spark, sf001):
     assert not re.search(r"hashpartitioning\(\w+#\w+, \w+#\w+, \d+\)", plan_of(similarity.strong_movie_pairs(spark, sf001)))
+
+
+def test_similar_movies_of_all_are_found_without_a_shuffle_of_pairs(spark, sf001):
+    plan = plan_of(similarity.similar_movies_all(spark, sf001))
+    assert not re.search(r"hashpartitioning\(\w+#\w+, \w+#\w+, \d+\)", plan) and "hashpartitioning(a#" in plan
