@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.storage import StepTable
 
+TASK_ROWS = 250_000
 STARTS = [("k-means||", 1), ("random", 1), ("random", 2), ("random", 3), ("random", 4)]
 
 
@@ -21,8 +22,11 @@ def with_segment(rows: DataFrame, profile: str, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be positive")
-    points = StepTable(rows.sparkSession, "profiles").write(rows.groupBy(profile).agg(F.count("*").cast("double").alias("weight")))
-    points = points.select(array_to_vector(profile).alias("point"), "weight")
+    # Equal profiles meet in one of many tasks, so that none holds many different ones.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+    dealt = rows.select(profile, F.xxhash64(profile).alias("hash")).repartition(tasks, "hash")
+    points = dealt.groupBy("hash", profile).agg(F.count("*").cast("double").alias("weight"))
+    points = StepTable(rows.sparkSession, "profiles").write(points).select(array_to_vector(profile).alias("point"), "weight")
     k = min(k, points.count())
     if k < 2:
         return rows.withColumn("segment", F.lit(1))

@@ -13,6 +13,9 @@ from quarry.operators.segments import with_segment
 from quarry.plans.movies import movie_genres, ratings, valid_ratings
 from quarry.storage import StepTable, run_folder, write_table
 
+# About how many ratings a task groups by user.
+TASK_RATINGS = 400_000
+
 
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct valid rating with the number and mean of its user's and its movie's earlier ratings.
@@ -38,10 +41,14 @@ def genre_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
     """``(user_id, profile)``: the share of each genre in all that a user rated, and the genres in that order.
 
     A movie counts once for each of its genres, however often it was rated.
+    Every user's ratings are dealt to one task, and tasks hold few users.
     """
     genres = movie_genres(spark, data_dir)
     names = [row["genre"] for row in genres.select("genre").distinct().orderBy("genre").collect()]  # a few dozen
-    watched = valid_ratings(ratings(spark, data_dir)).select("user_id", "movie_id").distinct().join(genres, "movie_id")
+    rows = valid_ratings(ratings(spark, data_dir)).select("user_id", "movie_id")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-rows.count() // TASK_RATINGS))
+    named = rows.join(genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres")), "movie_id")
+    watched = named.repartition(tasks, "user_id").distinct().select("user_id", F.explode("genres").alias("genre"))
     shares = [F.count_if(F.col("genre") == name) / F.count("*") for name in names]
     return watched.groupBy("user_id").agg(F.array(*shares).cast("array<double>").alias("profile")), names
 

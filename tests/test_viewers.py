@@ -38,6 +38,12 @@ def test_viewers_are_in_the_nearest_segment(spark, sf001, tmp_path):
     assert nearest >= 0.95 * len(profiles)
 
 
+def test_profiles_are_made_in_tasks_of_bounded_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(viewers, "TASK_RATINGS", 1000)
+    n_ratings = viewers.valid_ratings(viewers.ratings(spark, sf001)).count()
+    assert viewers.genre_profiles(spark, sf001)[0].rdd.getNumPartitions() >= n_ratings / 1000
+
+
 @pytest.mark.parametrize("different", [0, 1, 3, 8])
 def test_few_different_profiles(spark, different):
     rows = [(i, [float(i % different), 1.0]) for i in range(5 * different)]
